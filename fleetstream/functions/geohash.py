@@ -3,7 +3,7 @@
 The standard base-32 geohash: bits alternate starting with longitude, each bit
 halving [-180, 180] or [-90, 90]; a value on a midpoint goes to the upper half;
 180 and 90 fall in the last cell. The bit string is built with integer grid
-indexes and a Morton-style bit spread (shift, or, and), so the whole expression
+indexes whose bits are interleaved with shifts and masks, so the whole expression
 is arithmetic that Spark compiles into generated code.
 
 Cell sizes (latitude x longitude): length 6 is 609.4 x 1200 m, 7 is 152.4 x 152.9 m,
@@ -19,16 +19,6 @@ ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 # The same 32 symbols as digits of Spark's base-32 ``conv``.
 CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
-# Masks and shifts spreading the low 32 bits of a value to the even bit positions of 64.
-_SPREAD = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -45,11 +35,14 @@ def _grid(value: Column, low: float, span: float, bits: int) -> Column:
     return F.least(idx, F.lit(top))
 
 
-def _spread(v: Column) -> Column:
-    x = v
-    for shift, mask in _SPREAD:
-        x = F.shiftleft(x, shift).bitwiseOR(x).bitwiseAND(F.lit(mask))
-    return x
+def _place_bits(v: Column, bits: int, first_slot: int) -> Column:
+    """Move bit ``j`` of ``v`` to bit ``2 * j + first_slot`` (one term per bit, so the
+    expression grows linearly and ``v`` is shared by subexpression elimination)."""
+    terms = [F.shiftleft(F.shiftright(v, j).bitwiseAND(F.lit(1)), 2 * j + first_slot) for j in range(bits)]
+    out = terms[0]
+    for t in terms[1:]:
+        out = out.bitwiseOR(t)
+    return out
 
 
 def geohash_code(lng, lat, length: int = 8) -> Column:
@@ -64,22 +57,17 @@ def geohash_code(lng, lat, length: int = 8) -> Column:
     lat_bits = total // 2
     x = _grid(lng, -180.0, 360.0, lng_bits)
     y = _grid(lat, -90.0, 180.0, lat_bits)
-    if lat_bits < lng_bits:
-        y = F.shiftleft(y, 1)
-    code = F.shiftleft(_spread(x), 1).bitwiseOR(_spread(y))
-    if lat_bits < lng_bits:
-        code = F.shiftright(code, 1)
-    return code
+    # Longitude bits take the even positions counted from the most significant bit.
+    # With an odd total, the last (least significant) bit is a longitude bit.
+    odd = total % 2
+    code = _place_bits(x, lng_bits, 1 - odd).bitwiseOR(_place_bits(y, lat_bits, odd))
+    return F.when(valid, code)
 
 
 def code_to_cell(code: Column, length: int) -> Column:
     """Geohash bits -> base-32 text of ``length`` characters."""
-    chars = [
-        F.substring(F.lit(ALPHABET),
-                    (F.shiftright(code, 5 * (length - 1 - i)).bitwiseAND(F.lit(31)) + 1).cast("int"), 1)
-        for i in range(length)
-    ]
-    return F.when(code.isNotNull(), F.concat(*chars))
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), length, "0")
+    return F.translate(F.lower(digits), CONV_DIGITS, ALPHABET)
 
 
 def geohash(lng, lat, length: int = 8) -> Column:
