@@ -39,3 +39,129 @@ def haversine_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Colum
 def with_geohash(df: DataFrame, lng: str = "lng", lat: str = "lat", length: int = 8,
                  out: str = "cell") -> DataFrame:
     return df.withColumn(out, geohash(lng, lat, length))
+
+
+# ---------------------------------------------------------------------------
+# Broadcast with a size check
+# ---------------------------------------------------------------------------
+
+# Dimension rows above which a derived lookup table is joined by shuffle instead of broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the rows; larger tables are left to a shuffle join.
+
+    Derived lookup tables (grouped cell arrays) have no reliable size statistics,
+    so the count is the proof of the bound.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+# ---------------------------------------------------------------------------
+# Nearest place within a radius
+# ---------------------------------------------------------------------------
+
+def grid_size_deg(radius_m: float) -> float:
+    """Cell width in degrees: one radius of latitude."""
+    return radius_m / METRES_PER_DEGREE
+
+
+def _cell_ix(lng: Column, g: float) -> Column:
+    n = int(math.ceil(360.0 / g))
+    return F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(g)), F.lit(n)).cast("long")
+
+
+def _cell_iy(lat: Column, g: float) -> Column:
+    return F.floor((lat + F.lit(90.0)) / F.lit(g)).cast("long")
+
+
+def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
+    """Grid cells -> candidate places, exact for lookups within ``radius_m``.
+
+    Every place is copied into each grid cell that its radius-box touches, so a
+    point only looks in its own cell: any place within the radius of the point is
+    in that cell's candidate list. The box widens in longitude with latitude.
+    Input needs ``plng, plat`` and the ``payload`` columns.
+    """
+    g = grid_size_deg(radius_m)
+    dlat = radius_m / METRES_PER_DEGREE
+    cos_edge = F.cos(F.radians(F.least(F.abs(F.col("plat")) + F.lit(dlat), F.lit(90.0))))
+    dlng = F.least(F.lit(radius_m) / (F.lit(METRES_PER_DEGREE) * F.greatest(cos_edge, F.lit(1e-9))), F.lit(180.0))
+    ix0 = F.floor((F.col("plng") - dlng + F.lit(180.0)) / F.lit(g)).cast("long")
+    ix1 = F.floor((F.col("plng") + dlng + F.lit(180.0)) / F.lit(g)).cast("long")
+    iy0 = F.floor((F.col("plat") - F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
+    iy1 = F.floor((F.col("plat") + F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
+    n = int(math.ceil(360.0 / g))
+    cand = F.struct(F.col("plng"), F.col("plat"), *[F.col(c) for c in payload]).alias("p")
+    cells = (places
+             .withColumn("ix", F.explode(F.sequence(ix0, ix1)))
+             .withColumn("iy", F.explode(F.sequence(iy0, iy1)))
+             .select(F.pmod("ix", F.lit(n)).alias("ix"), "iy", cand))
+    return cells.groupBy("ix", "iy").agg(F.collect_list("p").alias("cands"))
+
+
+def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
+                  payload: list[str] | None = None, lng: str = "lng", lat: str = "lat",
+                  order: list[str] | None = None, prefix: str = "place_") -> DataFrame:
+    """Add the nearest place within ``radius_m`` to every point (nulls when none; rows stay).
+
+    ``places`` needs ``plng, plat`` (doubles) and the ``payload`` columns. Ties on
+    distance are broken by ``order`` (default: the payload) then the coordinates.
+    The point side is never shuffled when the cell index is small enough to
+    broadcast; the nearest candidate is chosen per row with array functions.
+    """
+    payload = payload or [c for c in places.columns if c not in ("plng", "plat")]
+    order = order or payload
+    g = grid_size_deg(radius_m)
+    index = broadcast_if_small(place_index(places, radius_m, payload))
+    pts = points.withColumn("ix", _cell_ix(F.col(lng), g)).withColumn("iy", _cell_iy(F.col(lat), g))
+    joined = pts.join(index, ["ix", "iy"], "left")
+    x, y = F.col(lng), F.col(lat)
+
+    def scored(c):
+        d = haversine_m(x, y, c.getField("plng"), c.getField("plat"))
+        return F.struct(d.alias("d"), *[c.getField(o).alias(f"o_{o}") for o in order],
+                        c.getField("plng").alias("o_plng"), c.getField("plat").alias("o_plat"),
+                        *[c.getField(p).alias(f"v_{p}") for p in payload])
+    within = F.filter(F.transform(F.coalesce("cands", F.array()), scored),
+                      lambda s: s.getField("d") <= F.lit(radius_m))
+    best = F.array_min(within)
+    out = joined.withColumn("__best", F.when(x.isNotNull() & y.isNotNull(), best))
+    for p in payload:
+        out = out.withColumn(f"{prefix}{p}", F.col("__best").getField(f"v_{p}"))
+    return out.withColumn(f"{prefix}distance_m", F.col("__best").getField("d")).drop("ix", "iy", "cands", "__best")
+
+
+# ---------------------------------------------------------------------------
+# Zone membership by geohash cells of several lengths
+# ---------------------------------------------------------------------------
+
+def zone_matches(points: DataFrame, zones: DataFrame, lengths: list[int], lng: str = "lng",
+                 lat: str = "lat") -> DataFrame:
+    """Add ``zones``: array of ``(zone_id, kind)`` whose cell equals the point's geohash prefix.
+
+    One broadcast left join per cell length present among the zones (at most 12),
+    each against the zones of that length grouped by lower-cased cell, so the point
+    side is never shuffled and a point in no zone keeps one row.
+    """
+    top = max(lengths) if lengths else 1
+    pts = points.withColumn("__cell", geohash(lng, lat, top))
+    z = zones.select(F.lower("cell").alias("zcell"), F.struct("zone_id", "kind").alias("z"))
+    cols = []
+    for n in sorted(set(lengths)):
+        zn = (z.where(F.length("zcell") == n).groupBy("zcell").agg(F.collect_list("z").alias(f"__z{n}"))
+              .withColumnRenamed("zcell", f"__k{n}"))
+        pts = pts.withColumn(f"__k{n}", F.substring("__cell", 1, n))
+        pts = pts.join(broadcast_if_small(zn), f"__k{n}", "left").drop(f"__k{n}")
+        cols.append(F.coalesce(F.col(f"__z{n}"), F.array().cast("array<struct<zone_id:bigint,kind:string>>")))
+    matches = F.concat(*cols) if cols else F.array().cast("array<struct<zone_id:bigint,kind:string>>")
+    out = pts.withColumn("zones", F.when(F.col("__cell").isNotNull(), matches)
+                         .otherwise(F.array().cast("array<struct<zone_id:bigint,kind:string>>")))
+    return out.drop("__cell", *[f"__z{n}" for n in set(lengths)])
+
+
+def zone_lengths(zones: DataFrame) -> list[int]:
+    """Distinct cell lengths among the zones (at most 12 small integers reach the driver)."""
+    return sorted(r[0] for r in zones.select(F.length("cell")).distinct().collect()
+                  if r[0] is not None and 1 <= r[0] <= 12)

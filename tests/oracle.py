@@ -39,7 +39,7 @@ def _norm(v, json_cols=False):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, int):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
