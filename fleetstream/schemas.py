@@ -43,3 +43,7 @@ ACTIVITY_COLUMNS = ["adcode", "window_start", "window_end", "bdp_day", "user_cou
 
 # Change-log column image element.
 CHANGE_COLUMN = "struct<name:string,value:string,mysql_type:string,is_key:boolean,is_null:boolean>"
+
+# Decoded ping and play rows.
+PING_SCHEMA = StructType([StructField(c, TimestampType() if c == "timestamp" else StringType()) for c in PING_COLUMNS])
+PLAY_SCHEMA = StructType([StructField(c, StringType()) for c in PLAY_COLUMNS])
