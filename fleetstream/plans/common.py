@@ -11,9 +11,9 @@ from fleetstream.sources.tables import read_table
 
 def pings(spark: SparkSession, data_dir: str, carry=(), topic: str = PING_TOPIC) -> DataFrame:
     """Decoded pings of ``topic`` (repeated records kept)."""
-    return decode_pings(on_topic(read_table(spark, data_dir, "ping_messages"), topic), carry=carry)
+    return decode_pings(on_topic(read_table(spark, data_dir, "ping_messages", spread=True), topic), carry=carry)
 
 
 def plays(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     """Decoded plays of every record of the play table (repeated records kept)."""
-    return decode_plays(read_table(spark, data_dir, "play_messages"), carry=carry)
+    return decode_plays(read_table(spark, data_dir, "play_messages", spread=True), carry=carry)

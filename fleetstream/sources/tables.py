@@ -9,9 +9,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table of ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    ``spread`` is for tables whose rows are expensive to process (JSON payloads):
+    see ``spread_narrow``.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Redistribute an input that has fewer scan splits than the cluster has cores.
+
+    A Parquet file is split by row groups, so a small table written as one or two
+    large row groups is read by one or two tasks, and everything fused into the
+    scan stage (JSON decoding) runs on those tasks alone. A round-robin
+    repartition to the default parallelism spreads that work. Large inputs
+    already have more splits than cores and are returned unchanged, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
