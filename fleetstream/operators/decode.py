@@ -1,9 +1,15 @@
 """Decoding of message envelopes into flat ping and play rows.
 
-Each payload is parsed once with ``from_json`` into a fixed all-text schema: a JSON
-string is kept as is, a JSON number as its digits, a missing field or JSON null as
-null, and a null, truncated or non-object payload as nulls in every field (the row
-stays). The same functions serve batch tables and streams.
+Each payload is parsed once with ``json_tuple`` into a fixed list of text fields: a
+JSON string is kept as is, a JSON number as its digits, a missing field or JSON
+null as null, and a null, truncated or non-object payload as nulls in every field
+(the row stays). The same functions serve batch tables and streams.
+
+``json_tuple`` is used rather than ``from_json`` plus field access because the
+optimizer rewrites each field access of a ``from_json`` struct into its own
+single-field parse, which parses a payload once per field; a generator is parsed
+once, and filters on decoded fields stay above it instead of being pushed into
+the scan.
 """
 
 from __future__ import annotations
@@ -11,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from fleetstream.functions.time import DAY, day_of_ms
-from fleetstream.schemas import (PING_ADDRESS_FALLBACK, PING_FIELDS, PING_PAYLOAD, PLAY_FIELDS,
-                                 PLAY_PAYLOAD)
+from fleetstream.schemas import PING_ADDRESS_FALLBACK, PING_FIELDS, PLAY_FIELDS
 
 
 def envelope_to_text(df: DataFrame) -> DataFrame:
@@ -31,29 +36,28 @@ def on_topic(df: DataFrame, topic: str | None) -> DataFrame:
 
 
 def decode_pings(df: DataFrame, carry: list[str] | tuple = (), zone: str = "UTC",
-                 day_pattern: str = DAY) -> DataFrame:
-    """Envelope rows -> the 13 ping fields as text, ``timestamp`` and ``bdp_day``.
+                 day_pattern: str = DAY, fields: list[str] | None = None) -> DataFrame:
+    """Envelope rows -> ping fields as text, ``timestamp`` and ``bdp_day``.
 
     ``address`` falls back to ``addr``. ``bdp_day`` is the day of ``ctTime`` in
     ``zone`` when ``ctTime`` is an integer above 0, else null. ``carry`` lists
     envelope columns (for example topic, partition, offset) to keep in front.
+    ``fields`` limits the decoded fields (``ctTime`` is always decoded, for the day).
     """
-    p = F.from_json(F.col("value").cast("string"), PING_PAYLOAD)
-    fields = []
-    for name in PING_FIELDS:
-        c = p.getField(name)
-        if name == "address":
-            c = F.coalesce(c, p.getField(PING_ADDRESS_FALLBACK))
-        fields.append(c.alias(name))
-    decoded = df.select(*carry, *fields, "timestamp")
+    wanted = [f for f in PING_FIELDS if fields is None or f in fields or f == "ctTime"]
+    names = wanted + ([PING_ADDRESS_FALLBACK] if "address" in wanted else [])
+    raw = [f"__{n}" for n in names]
+    parsed = df.select(*carry, F.json_tuple(F.col("value").cast("string"), *names).alias(*raw), "timestamp")
+    cols = [F.coalesce(F.col("__address"), F.col(f"__{PING_ADDRESS_FALLBACK}")).alias(n) if n == "address"
+            else F.col(f"__{n}").alias(n) for n in wanted]
+    decoded = parsed.select(*carry, *cols, "timestamp")
     return decoded.withColumn("bdp_day", day_of_ms("ctTime", zone, day_pattern))
 
 
 def decode_plays(df: DataFrame, carry: list[str] | tuple = (), zone: str = "UTC",
                  day_pattern: str = DAY) -> DataFrame:
     """Envelope rows -> the 11 play fields as text and ``bdp_day`` (day of ``ct``); timestamp dropped."""
-    p = F.from_json(F.col("value").cast("string"), PLAY_PAYLOAD)
-    decoded = df.select(*carry, *[p.getField(n).alias(n) for n in PLAY_FIELDS])
+    decoded = df.select(*carry, F.json_tuple(F.col("value").cast("string"), *PLAY_FIELDS).alias(*PLAY_FIELDS))
     return decoded.withColumn("bdp_day", day_of_ms("ct", zone, day_pattern))
 
 

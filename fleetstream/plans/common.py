@@ -9,9 +9,11 @@ from fleetstream.schemas import PING_TOPIC
 from fleetstream.sources.tables import read_table
 
 
-def pings(spark: SparkSession, data_dir: str, carry=(), topic: str = PING_TOPIC) -> DataFrame:
-    """Decoded pings of ``topic`` (repeated records kept)."""
-    return decode_pings(on_topic(read_table(spark, data_dir, "ping_messages", spread=True), topic), carry=carry)
+def pings(spark: SparkSession, data_dir: str, carry=(), topic: str = PING_TOPIC,
+          fields: list[str] | None = None) -> DataFrame:
+    """Decoded pings of ``topic`` (repeated records kept); ``fields`` limits the decoded fields."""
+    raw = on_topic(read_table(spark, data_dir, "ping_messages", spread=True), topic)
+    return decode_pings(raw, carry=carry, fields=fields)
 
 
 def plays(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
