@@ -47,3 +47,6 @@ CHANGE_COLUMN = "struct<name:string,value:string,mysql_type:string,is_key:boolea
 # Decoded ping and play rows.
 PING_SCHEMA = StructType([StructField(c, TimestampType() if c == "timestamp" else StringType()) for c in PING_COLUMNS])
 PLAY_SCHEMA = StructType([StructField(c, StringType()) for c in PLAY_COLUMNS])
+# Database change-log entries.
+CHANGE_EVENTS = (f"entry_type string, log_file string, log_offset bigint, schema_name string, table_name string, "
+                 f"event_type string, rows array<struct<before:array<{CHANGE_COLUMN}>,after:array<{CHANGE_COLUMN}>>>")
