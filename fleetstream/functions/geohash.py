@@ -30,9 +30,13 @@ def coordinate(text) -> Column:
 
 
 def _grid(value: Column, low: float, span: float, bits: int) -> Column:
-    top = (1 << bits) - 1
+    """Grid index of ``value`` on ``2^bits`` cells; the top edge falls in the last cell.
+
+    Branch-free and null-propagating (``idx - (idx >> bits)`` clamps ``2^bits`` to
+    the last cell), so the index is a common subexpression evaluated once per row.
+    """
     idx = F.floor((value - F.lit(low)) * F.lit(float(1 << bits)) / F.lit(span)).cast("long")
-    return F.least(idx, F.lit(top))
+    return idx - F.shiftright(idx, bits)
 
 
 def _place_bits(v: Column, bits: int, first_slot: int) -> Column:
@@ -59,9 +63,9 @@ def geohash_code(lng, lat, length: int = 8) -> Column:
     y = _grid(lat, -90.0, 180.0, lat_bits)
     # Longitude bits take the even positions counted from the most significant bit.
     # With an odd total, the last (least significant) bit is a longitude bit.
+    # Invalid input is null in x and y and stays null: no branch around the bits.
     odd = total % 2
-    code = _place_bits(x, lng_bits, 1 - odd).bitwiseOR(_place_bits(y, lat_bits, odd))
-    return F.when(valid, code)
+    return _place_bits(x, lng_bits, 1 - odd).bitwiseOR(_place_bits(y, lat_bits, odd))
 
 
 def code_to_cell(code: Column, length: int) -> Column:

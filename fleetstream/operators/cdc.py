@@ -56,7 +56,8 @@ def normalize_changes(events: DataFrame, table_regex: str | None = None, registr
         "db_table", F.concat_ws(".", "schema_name", "table_name"))
     if registry is not None:
         keys = registry.select("db_table", F.transform(F.split("pid", ","), lambda x: F.trim(x)).alias("key_names"))
-        e = e.join(F.broadcast(keys), "db_table", "left")
+        from fleetstream.operators.geo import broadcast_if_small
+        e = e.join(broadcast_if_small(keys), "db_table", "left")
     else:
         e = e.withColumn("key_names", F.lit(None).cast("array<string>"))
     rows = e.select("db_table", F.col("event_type").alias("log_opt"), "log_file", "log_offset", "key_names",

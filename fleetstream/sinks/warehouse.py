@@ -35,18 +35,19 @@ def create_partitioned_table(spark: SparkSession, table: str, schema_ddl: str, p
 
 
 def compact(df: DataFrame, files: int | None = None) -> DataFrame:
-    """Fewer, larger output files: ``files`` partitions, or a quarter of the current
-    count (at least one) when not given."""
-    n = files if files else max(1, df.rdd.getNumPartitions() // 4)
-    return df.repartition(max(1, n))
+    """Fewer, larger output files: exactly ``files`` partitions when given, else a
+    rebalance that adaptive execution sizes to its advisory partition size (small
+    inputs become one file, large ones stay split)."""
+    return df.repartition(files) if files else df.hint("rebalance")
 
 
-def insert_by_name(df: DataFrame, table: str, overwrite: bool = False, files: int | None = None) -> None:
+def insert_by_name(df: DataFrame, table: str, overwrite: bool = False, cluster_by: list[str] | None = None) -> None:
     """Insert ``df`` into an existing table, matching columns by name (not position).
 
     Overwrites replace only the partitions present in ``df`` (dynamic partition
     overwrite, set on the session for the write because ``insertInto`` ignores it
-    as a writer option).
+    as a writer option). ``cluster_by`` (the partition columns) adds a rebalance
+    hint so each partition is written by few tasks and a large one is still split.
     """
     spark = df.sparkSession
     target_cols = spark.table(table).columns
@@ -54,8 +55,8 @@ def insert_by_name(df: DataFrame, table: str, overwrite: bool = False, files: in
     if missing:
         raise ValueError(f"columns missing for {table}: {missing}")
     out = df.select(*target_cols)
-    if files:
-        out = out.repartition(files)
+    if cluster_by:
+        out = out.hint("rebalance", *cluster_by)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         out.write.insertInto(table, overwrite=overwrite)
 
