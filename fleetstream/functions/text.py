@@ -43,3 +43,36 @@ def failed_rules(rules: list[tuple[str, Column]]) -> Column:
     """Names of the rules whose condition is not true (false or null), in the given order."""
     return F.array_compact(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name))
                                      for name, cond in rules]))
+
+
+def format_decimal(value, places: int = 2) -> Column:
+    """A number as text with ``places`` decimals, half-up, no grouping separators."""
+    v = _col(value)
+    return F.round(v.cast("decimal(38,18)"), places).cast(f"decimal(38,{places})").cast("string")
+
+
+def split_list(text, sep: str = ",") -> Column:
+    """Delimited text -> array of trimmed items (empty items dropped); null stays null."""
+    parts = F.transform(F.split(_col(text), _regex_quote(sep)), lambda x: F.trim(x))
+    return F.filter(parts, lambda x: x != "")
+
+
+def join_list(items, sep: str = ",") -> Column:
+    """Array -> delimited text (nulls skipped)."""
+    return F.array_join(_col(items), sep)
+
+
+def contains_text(text, part: str, ignore_case: bool = False) -> Column:
+    t = _col(text)
+    return F.lower(t).contains(part.lower()) if ignore_case else t.contains(part)
+
+
+def same_members(items, allowed: list[str]) -> Column:
+    """True when the array holds exactly the members of ``allowed`` (order and repeats aside)."""
+    a = F.array_distinct(_col(items))
+    ref = F.array(*[F.lit(x) for x in sorted(set(allowed))])
+    return (F.size(F.array_except(a, ref)) == 0) & (F.size(F.array_except(ref, a)) == 0)
+
+
+def _regex_quote(sep: str) -> str:
+    return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in sep)

@@ -109,3 +109,15 @@ def test_time_helpers(spark):
 def test_code_labels(spark):
     df = spark.createDataFrame([("0",), ("9",), (" 1",), ("3",), (None,)], "c string")
     assert [r[0] for r in df.select(label("c", PING_STATUS)).collect()] == ["begin", "end", None, None, None]
+
+
+def test_cleansing_helpers(spark):
+    from fleetstream.functions.text import (contains_text, format_decimal, is_ipv4, join_list, right_pad,
+                                            same_members, split_list, strip_all_space, zero_pad)
+    df = spark.createDataFrame([(" a b　c ", "12", "x,, y ,z", 2.345, "10.0.0.255")], "t string, d string, l string, n double, ip string")
+    r = df.select(strip_all_space("t"), zero_pad("d", 5), zero_pad(F.lit("123456"), 5), right_pad(F.lit("abcdef"), 3),
+                  right_pad(F.lit("ab"), 4), split_list("l"), join_list(split_list("l"), "|"), format_decimal("n", 2),
+                  is_ipv4("ip"), is_ipv4(F.lit("256.1.1.1")), contains_text(F.lit("AbC"), "bc", True),
+                  contains_text(F.lit("AbC"), "bc"), same_members(split_list("l"), ["z", "x", "y"])).first()
+    assert list(r) == ["abc", "00012", "123456", "abcdef", "ab  ", ["x", "y", "z"], "x|y|z", "2.35", True, False,
+                       True, False, True]
