@@ -14,16 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
+def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column | str,
                     carry: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: values of the previous row of the same key.
 
     ``order`` must be unique within a key, and ``bucket`` must not decrease along
-    ``order`` (for example the hour of the first order column). Rows with no
-    previous row get nulls.
+    ``order`` (for example the hour of the first order column). ``bucket`` may name
+    an existing column: input already partitioned by ``(key, bucket)`` is then not
+    shuffled again. Rows with no previous row get nulls.
     """
-    b = "__bucket"
-    rows = df.withColumn(b, bucket)
+    if isinstance(bucket, str):
+        b = bucket
+        rows = df
+    else:
+        b = "__bucket"
+        rows = df.withColumn(b, bucket)
     w = Window.partitionBy(key, b).orderBy(*order)
     prev = {c: F.lag(c).over(w) for c in carry}
     rows = rows.withColumn("__first", F.row_number().over(w) == 1)
@@ -40,4 +45,4 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], bucket: Column,
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("__first"), F.col("__before").getField(f"__last_{c}"))
                              .otherwise(F.col(f"prev_{c}")))
-    return out.drop(b, "__first", "__before")
+    return out.drop("__first", "__before") if isinstance(bucket, str) else out.drop(b, "__first", "__before")
