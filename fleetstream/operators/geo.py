@@ -45,17 +45,26 @@ def with_geohash(df: DataFrame, lng: str = "lng", lat: str = "lat", length: int
 # Broadcast with a size check
 # ---------------------------------------------------------------------------
 
-# Dimension rows above which a derived lookup table is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookup tables larger than this (rows, or array elements in all rows) are joined by
+# shuffle instead of broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ELEMENTS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger tables are left to a shuffle join.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, array_col: str | None = None,
+                       max_elements: int = BROADCAST_MAX_ELEMENTS) -> DataFrame:
+    """Hint a broadcast only after measuring the table; larger tables are left to a shuffle join.
 
     Derived lookup tables (grouped cell arrays) have no reliable size statistics,
-    so the count is the proof of the bound.
+    so one small aggregate counts the rows and, with ``array_col``, the array
+    elements they hold: that is the proof of the bound.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if array_col:
+        aggs.append(F.sum(F.size(array_col)).alias("e"))
+    row = df.agg(*aggs).first()
+    small = row["n"] <= max_rows and (not array_col or (row["e"] or 0) <= max_elements)
+    return F.broadcast(df) if small else df
 
 
 # ---------------------------------------------------------------------------
@@ -114,7 +123,7 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     payload = payload or [c for c in places.columns if c not in ("plng", "plat")]
     order = order or payload
     g = grid_size_deg(radius_m)
-    index = broadcast_if_small(place_index(places, radius_m, payload))
+    index = broadcast_if_small(place_index(places, radius_m, payload), array_col="cands")
     pts = points.withColumn("ix", _cell_ix(F.col(lng), g)).withColumn("iy", _cell_iy(F.col(lat), g))
     joined = pts.join(index, ["ix", "iy"], "left")
     x, y = F.col(lng), F.col(lat)
@@ -153,7 +162,7 @@ def zone_matches(points: DataFrame, zones: DataFrame, lengths: list[int], lng: s
         zn = (z.where(F.length("zcell") == n).groupBy("zcell").agg(F.collect_list("z").alias(f"__z{n}"))
               .withColumnRenamed("zcell", f"__k{n}"))
         pts = pts.withColumn(f"__k{n}", F.substring("__cell", 1, n))
-        pts = pts.join(broadcast_if_small(zn), f"__k{n}", "left").drop(f"__k{n}")
+        pts = pts.join(broadcast_if_small(zn, array_col=f"__z{n}"), f"__k{n}", "left").drop(f"__k{n}")
         cols.append(F.coalesce(F.col(f"__z{n}"), F.array().cast("array<struct<zone_id:bigint,kind:string>>")))
     matches = F.concat(*cols) if cols else F.array().cast("array<struct<zone_id:bigint,kind:string>>")
     out = pts.withColumn("zones", F.when(F.col("__cell").isNotNull(), matches)
