@@ -15,14 +15,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "fleetstream", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     UTC session time, adaptive execution with skew-join splitting and
     partition coalescing, no web UI. ``shuffle_partitions`` should be sized so
     one partition of the largest shuffle fits comfortably in executor memory
-    (about 128-256 MB each); adaptive execution coalesces small ones.
+    (about 128-256 MB each); adaptive execution coalesces small ones; streaming
+    state keeps the count it had when a query first started. ``rocksdb_state``
+    keeps streaming state in RocksDB (off-heap, spills to disk), for long-running
+    queries whose state is large (de-duplication keys, per-district documents).
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +46,8 @@ def build_session(app_name: str = "fleetstream", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)
