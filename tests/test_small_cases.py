@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import Row, functions as F
+from pyspark.sql import Row
 
 from fleetstream.operators import cdc
 from fleetstream.operators.documents import flatten_json
