@@ -74,3 +74,30 @@ def whole_units_between(begin, end, unit_seconds: int) -> Column:
     """Signed whole units from ``begin`` to ``end`` (instants), truncated toward zero."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(begin))
     return (micros / F.lit(unit_seconds * 1_000_000)).cast("long")
+
+
+def shift_instant(ts, amount: int, unit: str = "DAY") -> Column:
+    """Move an instant by ``amount`` calendar ``unit``s (YEAR, MONTH, WEEK, DAY, HOUR, MINUTE, SECOND)."""
+    return F.timestamp_add(unit.upper(), F.lit(amount), _col(ts))
+
+
+def repattern(text, in_pattern: str, out_pattern: str, zone: str = "UTC", amount: int = 0,
+              unit: str = "DAY") -> Column:
+    """Text in ``in_pattern`` -> text in ``out_pattern``, optionally shifted by calendar units; null when unparseable."""
+    t = parse_instant(text, in_pattern, zone)
+    if amount:
+        t = shift_instant(t, amount, unit)
+    return format_instant(t, out_pattern, zone)
+
+
+def elapsed(begin, end, unit_seconds: int = 60, absolute: bool = False) -> Column:
+    """Whole units from ``begin`` to ``end`` (signed, or absolute), truncated toward zero."""
+    n = whole_units_between(begin, end, unit_seconds)
+    return F.abs(n) if absolute else n
+
+
+def look_back_days(day: str, days: int) -> tuple[str, str]:
+    """``[day - days, day]`` as a half-open ``(begin, end)`` of yyyyMMdd text: ``days + 1`` days."""
+    import datetime as _dt
+    d = _dt.datetime.strptime(day, "%Y%m%d").date()
+    return (d - _dt.timedelta(days=days)).strftime("%Y%m%d"), (d + _dt.timedelta(days=1)).strftime("%Y%m%d")

@@ -32,3 +32,18 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     add = {f.name: f.dataType for f in schema.fields if f.name not in df.columns and f.nullable}
     types = {f.name: f.dataType for f in schema.fields}
     return reshape(df, [f.name for f in schema.fields], add=add, types=types)
+
+
+def keep_in_schema_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep only ``columns``, in the order the schema has them; unknown names are an error."""
+    unknown = [c for c in columns if c not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    wanted = set(columns)
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def drop_and_add(df: DataFrame, drop: list[str], add: dict[str, DataType]) -> DataFrame:
+    """Drop ``drop`` and append the ``add`` columns as typed nulls, after the kept ones."""
+    kept = [c for c in df.columns if c not in set(drop)]
+    return reshape(df, kept + list(add), add=add)

@@ -178,3 +178,28 @@ def test_json_export_round_trip(spark):
         assert "end_time" not in doc and doc["distance_km"] == 2.5
         back = trips.json_import(out, src.schema, pattern).first()
         assert back == src.first()
+
+
+def test_reshape_variants(spark):
+    from pyspark.sql.types import IntegerType
+
+    from fleetstream.operators.reshape import drop_and_add, keep_in_schema_order, reshape
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    assert keep_in_schema_order(df, ["z", "x"]).columns == ["x", "z"]
+    out = drop_and_add(df, ["y"], {"w": IntegerType()})
+    assert out.columns == ["x", "z", "w"] and out.first().w is None
+    assert reshape(df, ["z", "x"]).columns == ["z", "x"]
+    with pytest.raises(ValueError):
+        reshape(df, ["nope"])
+
+
+def test_time_helpers_shift_and_ranges(spark):
+    from fleetstream.functions.time import elapsed, look_back_days, parse_instant, repattern
+    df = spark.createDataFrame([("20180527", "20191001100000", "20191001110210")], "d string, b string, e string")
+    r = df.select(repattern("d", "yyyyMMdd", "yyyyMMdd", amount=-2),
+                  repattern("d", "yyyyMMdd", "yyyy-MM-dd"),
+                  elapsed(parse_instant("e", "yyyyMMddHHmmss"), parse_instant("b", "yyyyMMddHHmmss"), 60),
+                  elapsed(parse_instant("e", "yyyyMMddHHmmss"), parse_instant("b", "yyyyMMddHHmmss"), 60,
+                          absolute=True)).first()
+    assert list(r) == ["20180525", "2018-05-27", -62, 62]
+    assert look_back_days("20190527", 2) == ("20190525", "20190528")
