@@ -123,6 +123,12 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     payload = payload or [c for c in places.columns if c not in ("plng", "plat")]
     order = order or payload
     g = grid_size_deg(radius_m)
+    # Places at the same point are at the same distance from every point, so only the
+    # first of them by ``order`` can win: keep that one (an exact reduction, folded
+    # map-side, which also defuses many rows sharing a default coordinate).
+    first = F.min(F.struct(*[F.col(o) for o in order], *[F.col(p).alias(f"__p_{p}") for p in payload]))
+    places = (places.groupBy("plng", "plat").agg(first.alias("__f"))
+              .select("plng", "plat", *[F.col(f"__f.__p_{p}").alias(p) for p in payload]))
     index = broadcast_if_small(place_index(places, radius_m, payload), array_col="cands")
     pts = points.withColumn("ix", _cell_ix(F.col(lng), g)).withColumn("iy", _cell_iy(F.col(lat), g))
     joined = pts.join(index, ["ix", "iy"], "left")

@@ -203,3 +203,16 @@ def test_time_helpers_shift_and_ranges(spark):
                           absolute=True)).first()
     assert list(r) == ["20180525", "2018-05-27", -62, 62]
     assert look_back_days("20190527", 2) == ("20190525", "20190528")
+
+
+def test_nearest_place_with_many_places_on_one_point(spark):
+    from fleetstream.operators.geo import nearest_place
+    # Made-up places: 300 rows share one point (a default coordinate), one real place is nearer.
+    places = [(116.30, 40.00, f"9{i:05d}", f"addr{i}") for i in range(300, 0, -1)]
+    places.append((116.3001, 40.0001, "900500", "near"))
+    p = spark.createDataFrame(places, "plng double, plat double, adcode string, address string")
+    pts = spark.createDataFrame([(1, 116.30, 40.00), (2, 116.3002, 40.0002), (3, 120.0, 30.0), (4, None, 40.0)],
+                                "id int, lng double, lat double")
+    got = {r.id: (r.g_adcode, r.g_address) for r in nearest_place(pts, p, 500.0, ["adcode", "address"],
+                                                                   prefix="g_").collect()}
+    assert got == {1: ("900001", "addr1"), 2: ("900500", "near"), 3: (None, None), 4: (None, None)}
