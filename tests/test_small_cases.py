@@ -216,3 +216,18 @@ def test_nearest_place_with_many_places_on_one_point(spark):
     got = {r.id: (r.g_adcode, r.g_address) for r in nearest_place(pts, p, 500.0, ["adcode", "address"],
                                                                    prefix="g_").collect()}
     assert got == {1: ("900001", "addr1"), 2: ("900500", "near"), 3: (None, None), 4: (None, None)}
+
+
+def test_enrichment_rerun_replaces_only_its_day(spark):
+    import os
+    import tempfile
+
+    from fleetstream.plans import geo
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="fleetstream-enrich-"), "pings")
+    full = sorted(geo.ping_enrichment(spark, data, output=out).collect())
+    days = sorted({r.bdp_day for r in full if r.bdp_day})
+    before = {d: os.listdir(os.path.join(out, f"bdp_day={d}")) for d in days[1:3]}
+    again = sorted(geo.ping_enrichment(spark, data, output=out, days=[days[0]]).collect())
+    assert again == full
+    assert {d: os.listdir(os.path.join(out, f"bdp_day={d}")) for d in days[1:3]} == before
