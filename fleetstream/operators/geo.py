@@ -76,12 +76,14 @@ def grid_size_deg(radius_m: float) -> float:
     return radius_m / METRES_PER_DEGREE
 
 
-def _cell_ix(lng: Column, g: float) -> Column:
+def cell_ix(lng: Column, g: float) -> Column:
+    """Grid column of a longitude on cells ``g`` degrees wide (wrapping at 180)."""
     n = int(math.ceil(360.0 / g))
     return F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(g)), F.lit(n)).cast("long")
 
 
-def _cell_iy(lat: Column, g: float) -> Column:
+def cell_iy(lat: Column, g: float) -> Column:
+    """Grid row of a latitude on cells ``g`` degrees high."""
     return F.floor((lat + F.lit(90.0)) / F.lit(g)).cast("long")
 
 
@@ -130,7 +132,7 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     places = (places.groupBy("plng", "plat").agg(first.alias("__f"))
               .select("plng", "plat", *[F.col(f"__f.__p_{p}").alias(p) for p in payload]))
     index = broadcast_if_small(place_index(places, radius_m, payload), array_col="cands")
-    pts = points.withColumn("ix", _cell_ix(F.col(lng), g)).withColumn("iy", _cell_iy(F.col(lat), g))
+    pts = points.withColumn("ix", cell_ix(F.col(lng), g)).withColumn("iy", cell_iy(F.col(lat), g))
     joined = pts.join(index, ["ix", "iy"], "left")
     x, y = F.col(lng), F.col(lat)
 
