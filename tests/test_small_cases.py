@@ -231,3 +231,20 @@ def test_enrichment_rerun_replaces_only_its_day(spark):
     again = sorted(geo.ping_enrichment(spark, data, output=out, days=[days[0]]).collect())
     assert again == full
     assert {d: os.listdir(os.path.join(out, f"bdp_day={d}")) for d in days[1:3]} == before
+
+
+def test_catalog_scan_and_filtered_scan(spark):
+    import os
+    import tempfile
+
+    from fleetstream.sinks.warehouse import ensure_database, save_table
+    from fleetstream.sources.tables import read_table, scan_table, scan_table_filtered
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    orders = read_table(spark, data, "trip_orders")
+    ensure_database(spark, "scan_case", tempfile.mkdtemp(prefix="fleetstream-scan-"))
+    save_table(orders, "scan_case.trip_orders", "overwrite")
+    assert scan_table(spark, "scan_case.trip_orders").count() == orders.count()
+    got = scan_table(spark, "scan_case.trip_orders", ["orderCode", "upper(status) AS s"])
+    assert got.columns == ["orderCode", "s"]
+    closed = scan_table_filtered(spark.table("scan_case.trip_orders"), "status = '9'", ["orderCode"])
+    assert closed.count() == orders.where("status = '9'").count() and closed.columns == ["orderCode"]
