@@ -63,17 +63,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors and does not survive losing them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: no local context; the setting is required
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="fleetstream-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

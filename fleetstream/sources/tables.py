@@ -29,8 +29,12 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     already have more splits than cores and are returned unchanged, so this never
     adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (Spark Connect): leave the input as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def scan_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
