@@ -86,3 +86,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def application_folder(spark: SparkSession, name: str) -> str:
+    """A folder under the checkpoint root that belongs to this Spark application.
+
+    Warehouse tables and day-partitioned outputs of one application live here:
+    reruns within the application see its earlier writes (a rerun of a day
+    replaces only that day), while another application starts with empty tables
+    instead of adopting files it did not write. Production jobs pass explicit
+    locations instead.
+    """
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:  # Spark Connect: no local context
+        app = spark.conf.get("spark.app.id", None) or "app"
+    return f"{checkpoint_root(spark)}/fleetstream/{app}/{name}"

@@ -225,11 +225,14 @@ def test_enrichment_rerun_replaces_only_its_day(spark):
     from fleetstream.plans import geo
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     out = os.path.join(tempfile.mkdtemp(prefix="fleetstream-enrich-"), "pings")
-    full = sorted(geo.ping_enrichment(spark, data, output=out).collect())
+    first = geo.ping_enrichment(spark, data, output=out)
+    full = sorted(first.collect())
     days = sorted({r.bdp_day for r in full if r.bdp_day})
     before = {d: os.listdir(os.path.join(out, f"bdp_day={d}")) for d in days[1:3]}
-    again = sorted(geo.ping_enrichment(spark, data, output=out, days=[days[0]]).collect())
-    assert again == full
+    again = geo.ping_enrichment(spark, data, output=out, days=[days[0]]).collect()
+    assert {r.bdp_day for r in again} == {days[0]}
+    back = spark.read.schema(first.schema).parquet(out).select(*first.columns)
+    assert sorted(back.collect()) == full
     assert {d: os.listdir(os.path.join(out, f"bdp_day={d}")) for d in days[1:3]} == before
 
 
