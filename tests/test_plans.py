@@ -43,6 +43,8 @@ def test_topic_filter_pushed_and_payload_parsed_once(spark, sf001):
 
 
 def test_day_partition_pruned_on_read(spark, sf001):
-    detail = plays.play_detail_daily(spark, sf001, "20260302")
+    from pyspark.sql import functions as F
+    plays.play_detail_daily(spark, sf001, "20260302")
+    detail = spark.table(plays.DETAIL_TABLE).where(F.col("bdp_day") == "20260302")
     text = plan_text(detail)
     assert "PartitionFilters" in text and "bdp_day" in text.split("PartitionFilters")[1].splitlines()[0]
