@@ -48,3 +48,19 @@ def test_day_partition_pruned_on_read(spark, sf001):
     detail = spark.table(plays.DETAIL_TABLE).where(F.col("bdp_day") == "20260302")
     text = plan_text(detail)
     assert "PartitionFilters" in text and "bdp_day" in text.split("PartitionFilters")[1].splitlines()[0]
+
+
+def test_spread_only_touches_narrow_inputs(spark):
+    import tempfile
+
+    from fleetstream.sources.tables import spread_narrow
+    cores = spark.sparkContext.defaultParallelism
+    base = tempfile.mkdtemp(prefix="fleetstream-spread-")
+    spark.range(0, 10_000, numPartitions=cores * 4).write.parquet(f"{base}/wide")
+    spark.range(0, 10_000, numPartitions=1).write.parquet(f"{base}/narrow")
+    wide = spark.read.parquet(f"{base}/wide")
+    assert spread_narrow(wide) is wide
+    narrow = spark.read.parquet(f"{base}/narrow")
+    spread = spread_narrow(narrow)
+    assert spread is not narrow and spread.rdd.getNumPartitions() == cores
+    assert "RoundRobinPartitioning" in plan_text(spread) and "RoundRobinPartitioning" not in plan_text(wide)
