@@ -38,6 +38,7 @@ def haversine_m(lng1: Column, lat1: Column, lng2: Column, lat2: Column) -> Colum
 
 def with_geohash(df: DataFrame, lng: str = "lng", lat: str = "lat", length: int = 8,
                  out: str = "cell") -> DataFrame:
+    """Add the geohash cell of (``lng``, ``lat``) doubles as ``out`` (null when invalid)."""
     return df.withColumn(out, geohash(lng, lat, length))
 
 
