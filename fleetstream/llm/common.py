@@ -32,9 +32,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def words(text: Column) -> Column:
-    """Words of a text as an array; null and blank texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+def tokens(text: Column) -> Column:
+    """Words of a text in lower case, without punctuation; null and blank texts have none."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
+def token_hashes(text: Column) -> Column:
+    """``tokens`` as 64-bit hashes, which take less room and compare faster."""
+    return F.transform(tokens(text), lambda word: F.xxhash64(word))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -29,7 +29,7 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
     ``sizes`` has one row per source (``source``, ``source_size``). Targets share
     the sum of all sizes; none exceeds ``most`` times its source's size, and what
     a source cannot take is shared again by weight among the others. That is one
-    common level per unit of weight: the sources are capped in the order of
+    common level per unit of weight: sources are capped in the order of
     ``most * size / weight`` until the level that the rest share fits under the next cap.
     """
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -41,7 +41,8 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, most: float = MOS
     level = (total - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     open_level = F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level"))
     return (ranked.withColumn("level", level)
-            .withColumn("level", F.min(open_level).over(Window.partitionBy()))
+            .withColumn("level", F.first(open_level, True).over(
+                by_cap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
             .select("source", "source_size",
                     F.least(F.col("cap"), F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
@@ -127,3 +128,14 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
     rated = (sized.join(broadcast_if_small(materialise(rates, "mix-rates")), F.col("source").eqNullSafe(F.col("_s")))
              .withColumn("rate", F.when(F.col("size") > 0, F.col("_rate")).otherwise(1.0)).drop("_s", "_rate"))
     return whole_copies(rated).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def take_copies(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies, which may be not at all.
+
+    Rows without an id count in the mix but cannot be told apart, so they stay once.
+    """
+    copies = materialise(mix_sources(docs, weights, most).where("copies <> 1 and doc_id is not null")
+                         .select("doc_id", "copies").distinct(), "mix-copies")
+    return (docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(
+        F.lit(0), F.coalesce("copies", F.lit(1))))).select(docs.columns))

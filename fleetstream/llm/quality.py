@@ -52,8 +52,8 @@ def fit(sample: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
                 model.update(at, (sigmoid(w @ values) - label) * values, w)
         yield pd.DataFrame({"weights": [model.weights().astype(np.float32).tobytes()]})
 
-    row = sample.select("text", "label").mapInPandas(train, "weights binary").first()
-    return np.frombuffer(row[0], np.float32) if row else np.zeros(1 << BITS, np.float32)
+    rows = sample.select("text", "label").mapInPandas(train, "weights binary").collect()
+    return np.frombuffer(rows[0][0], np.float32) if rows else np.zeros(1 << BITS, np.float32)
 
 
 def scaled(counts: np.ndarray) -> np.ndarray:
@@ -91,3 +91,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     score = scorer(fit(labelled_sample(docs, labels, "quality", max_rows=max_rows)))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = LABELLED_ROWS) -> DataFrame:
+    """``docs`` without the rows that score below ``threshold``."""
+    score = scorer(fit(labelled_sample(docs, labels, "quality", max_rows=max_rows)))
+    return docs.where(score("text") >= threshold)

@@ -17,7 +17,7 @@ from fleetstream.llm.ftrl import Ftrl, sigmoid
 from fleetstream.llm.grams import Tokens, chunks
 
 BITS = 20
-EPOCHS = 4
+EPOCHS = 3
 BIAS = 0
 START = -5.0
 #: Lengths in bytes of the word beginnings that are features beside whole words; they catch inflected forms.
@@ -69,7 +69,7 @@ def fit(sample: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
                     at, back = np.unique(places[inside[0]:inside[-1]], return_inverse=True)
                     bags.append((np.append(at, BIAS).astype(np.int32), back.astype(np.int32),
                                  (inside - inside[0]).astype(np.int32), float(pdf["label"].iloc[first + i])))
-        model = Ftrl(1 << BITS, alpha=0.5, l1=0.5, l2=0.1)
+        model = Ftrl(1 << BITS, alpha=1.0, l1=2.0, l2=0.0)
         for _ in range(epochs):
             for at, back, bounds, label in bags:
                 w = model.weights(at)
@@ -81,8 +81,8 @@ def fit(sample: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
                 model.update(at, np.clip(gradient, -1, 1), w)
         yield pd.DataFrame({"weights": [model.weights().astype(np.float32).tobytes()]})
 
-    row = sample.select("text", "label").mapInPandas(train, "weights binary").first()
-    return np.frombuffer(row[0], np.float32) if row else np.zeros(1 << BITS, np.float32)
+    rows = sample.select("text", "label").mapInPandas(train, "weights binary").collect()
+    return np.frombuffer(rows[0][0], np.float32) if rows else np.zeros(1 << BITS, np.float32)
 
 
 def scorer(weights: np.ndarray, flag: float = 0.5):
