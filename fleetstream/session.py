@@ -8,7 +8,6 @@ a fresh temporary folder, which is then registered as its checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,11 +80,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/fleetstream/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a new, unique folder for one run of ``job`` under the checkpoint root; its first writer creates it."""
+    return f"{checkpoint_root(spark)}/fleetstream/{job}/{uuid.uuid4().hex}"
 
 
 def application_folder(spark: SparkSession, name: str) -> str:
