@@ -17,6 +17,7 @@ from fleetstream.llm.common import broadcast_if_small, materialise, token_hashes
 MASKS = ("1101111", "1011010011", "111000100101")
 WINDOW = 16
 SIMILARITY = 0.8
+BLOCK = 8
 #: Seeds of test items held in memory at once; a larger collection is searched in several passes.
 BLOCK_SEEDS = 1_000_000
 
@@ -41,29 +42,35 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     not matter. ``overlap`` is the best such share and ``word`` the document's word
     at which the item would begin (negative if its beginning is missing). Null and
     empty texts contain nothing; items of fewer words than the shortest mask are
-    too short to tell from ordinary phrases and are not searched. Repeated rows of
-    a document or an item give one row.
+    too short to tell from ordinary phrases and are not searched. Where an item
+    repeats itself, its first such passage stands for all. Rows with the same id, or
+    without one, count as one document.
     """
     items = materialise(tests.select(F.col(item_col).alias("item_id"), token_hashes(F.col(item_text_col)).alias("theirs"))
-                        .distinct(), "test-items")
+                        .distinct().withColumn("item", F.xxhash64("item_id", "theirs")), "test-items")
     total = items.agg(F.sum(F.size("theirs") * len(MASKS))).first()[0] or 0
     passes = total // BLOCK_SEEDS + 1
     placed = seeds(docs.select(F.col(id_col).alias("doc_id"), token_hashes(F.col(text_col)).alias("ours")), "ours", "doc_id")
-    first = F.greatest(F.col("word"), F.lit(0))
+    # Hits on the same alignment are checked in blocks of places; ``first`` is where the block's surroundings begin in the document.
+    ahead = WINDOW - min(map(len, MASKS))
+    first = F.greatest(F.col("word") + F.col("block") - ahead, F.lit(0))
     found = []
     for k in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id", "theirs"), F.lit(passes)) == k)
-        known = seeds(block, "theirs", "item_id").where("seed is not null").withColumnRenamed("at", "item_at")
+        known = (seeds(items.where(F.pmod("item", F.lit(passes)) == k), "theirs", "item").where("seed is not null")
+                 .groupBy("item", "seed").agg(F.min("at").alias("item_at")))
         found.append(placed.join(F.broadcast(known), "seed")
-                     .select("doc_id", "item_id", "theirs", "ours", (F.col("at") - F.col("item_at")).alias("word"))
-                     .select("doc_id", "item_id", "theirs", "word", F.slice("ours", first + 1, F.size("theirs")).alias("ours"))
-                     .groupBy("doc_id", "item_id", "word").agg(F.first("theirs").alias("theirs"), F.first("ours").alias("ours")))
-    pairs = (reduce(DataFrame.unionByName, found)
-             .select("doc_id", "item_id", "word", "ours", F.size("theirs").alias("size"), F.posexplode("theirs").alias("at", "_their"))
-             .withColumn("equal", F.coalesce((F.get("ours", F.col("word") + F.col("at") - first) == F.col("_their")).cast("int"),
-                                             F.lit(0))))
-    window = Window.partitionBy("doc_id", "item_id", "word").orderBy("at").rowsBetween(1 - WINDOW, 0)
-    return (pairs.select("doc_id", "item_id", "word", (F.sum("equal").over(window) / F.least(F.lit(WINDOW), "size")).alias("overlap"))
+                     .select("doc_id", "item", "ours", (F.col("at") - F.col("item_at")).alias("word"),
+                             (F.col("item_at") - F.col("item_at") % BLOCK).alias("block"))
+                     .select("doc_id", "item", "word", "block", F.slice("ours", first + 1, ahead + BLOCK + WINDOW).alias("ours"))
+                     .groupBy("doc_id", "item", "word", "block").agg(F.first("ours").alias("ours")))
+    last = F.least(F.col("block") + BLOCK + WINDOW, F.size("theirs")) - 1
+    pairs = (reduce(DataFrame.unionByName, found).join(items, "item")
+             .select("*", F.explode(F.sequence(F.greatest(F.col("block") - ahead, F.lit(0)), last)).alias("at")))
+    same = F.get("ours", F.col("word") + F.col("at") - first) == F.get("theirs", F.col("at"))
+    window = Window.partitionBy("doc_id", "item", "word", "block").orderBy("at").rowsBetween(1 - WINDOW, 0)
+    return (pairs.select("doc_id", "item_id", "item", "word", "block", "at", F.coalesce(same.cast("int"), F.lit(0)).alias("same"),
+                         F.least(F.lit(WINDOW), F.size("theirs")).alias("width"))
+            .select("doc_id", "item_id", "word", (F.sum("same").over(window) / F.col("width")).alias("overlap"))
             .where(F.col("overlap") >= similarity)
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.min("word").alias("word")))
 

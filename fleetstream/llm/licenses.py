@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fleetstream.llm.common import token_hashes
+from fleetstream.llm.common import broadcast_if_small, materialise, token_hashes
 
 #: Usual statements and notices of public licenses: name, text.
 NOTICES = (
@@ -71,20 +71,22 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     ``templates`` (``license, notice``; the built-in ones by default) is a small table
     that fits in memory. A notice is found where at least ``contained`` of its
     five-word shingles stand together in the document; case and punctuation do not
-    matter. ``word`` is about where the first one begins, counted in words. Texts and notices of fewer than five words, null ones too, match nothing.
+    matter. ``word`` is about where the first one begins, counted in words. Texts and
+    notices of fewer than five words, null ones too, match nothing. Rows with the
+    same id count as one document; rows without an id are not searched.
     """
     templates = notices(docs.sparkSession) if templates is None else templates
     known = (templates.select("license", token_hashes(F.col("notice")).alias("theirs")).distinct()
-             .where(F.size("theirs") >= SHINGLE))
-    wanted = bands(known, "theirs", 1, "license").withColumnRenamed("at", "their_at")
-    wanted = wanted.groupBy("least", "license", "theirs").agg(F.min("their_at").alias("their_at"))
-    ours = docs.select(F.col(id_col).alias("doc_id"), token_hashes(F.col(text_col)).alias("ours"))
+             .where(F.size("theirs") >= SHINGLE).withColumn("notice", F.xxhash64("license", "theirs")))
+    wanted = bands(known, "theirs", 1, "notice").groupBy("least", "notice").agg(F.min("at").alias("their_at"))
+    ours = docs.select(F.col(id_col).alias("doc_id"), token_hashes(F.col(text_col)).alias("ours")).where("doc_id is not null")
     start = F.greatest(F.col("at") - F.col("their_at") - WINDOW, F.lit(0))
-    near = (bands(ours, "ours", STEP, "doc_id").join(F.broadcast(wanted), "least")
-            .select("doc_id", "license", "theirs", (start - start % WINDOW).alias("word"), "ours")
-            .select("doc_id", "license", "theirs", "word",
-                    F.slice("ours", F.col("word") + 1, F.size("theirs") + 4 * WINDOW).alias("region")))
-    places = near.groupBy("doc_id", "license", "theirs", "word").agg(F.first("region").alias("region"))
-    share = F.size(F.array_intersect(shingles(F.col("theirs")), shingles(F.col("region")))) / F.size(shingles(F.col("theirs")))
-    return (places.withColumn("containment", share).where(F.col("containment") >= contained)
-            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word")))
+    places = materialise(bands(ours, "ours", STEP, "doc_id").join(F.broadcast(wanted), "least")
+                         .select("doc_id", "notice", (start - start % WINDOW).alias("word")).distinct(), "license-places")
+    region = F.slice("ours", F.col("word") + 1, F.size("theirs") + 4 * WINDOW)
+    share = F.size(F.array_intersect(shingles(F.col("theirs")), shingles(region))) / F.size(shingles(F.col("theirs")))
+    return (ours.join(broadcast_if_small(places), "doc_id").join(F.broadcast(known), "notice")
+            .select("doc_id", "license", "word", share.alias("containment"))
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"),
+                                              F.min(F.when(F.col("containment") >= contained, F.col("word"))).alias("word"))
+            .where(F.col("containment") >= contained))

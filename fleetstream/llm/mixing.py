@@ -136,6 +136,6 @@ def take_copies(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
     Rows without an id count in the mix but cannot be told apart, so they stay once.
     """
     copies = materialise(mix_sources(docs, weights, most).where("copies <> 1 and doc_id is not null")
-                         .select("doc_id", "copies").distinct(), "mix-copies")
+                         .select("doc_id", F.col("copies").alias("_copies")).distinct(), "mix-copies")
     return (docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(
-        F.lit(0), F.coalesce("copies", F.lit(1))))).select(docs.columns))
+        F.lit(0), F.coalesce("_copies", F.lit(1))))).select(docs.columns))
