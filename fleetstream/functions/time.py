@@ -42,9 +42,14 @@ def format_instant(ts, pattern: str, zone: str = "UTC") -> Column:
     return F.date_format(wall_clock(ts, zone), pattern)
 
 
+# Epoch milliseconds of the years 1 to 9999, a day less at either end for time zones.
+FIRST_MS, LAST_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def format_epoch_ms(ms, pattern: str, zone: str = "UTC") -> Column:
-    """Epoch milliseconds -> text in ``pattern``; null for null."""
-    return format_instant(F.timestamp_millis(_col(ms)), pattern, zone)
+    """Epoch milliseconds -> text in ``pattern``; null for null and outside the years 1 to 9999."""
+    known = F.when(_col(ms).between(FIRST_MS, LAST_MS), _col(ms))
+    return format_instant(F.timestamp_millis(known), pattern, zone)
 
 
 def parse_instant(text, pattern: str, zone: str = "UTC") -> Column:

@@ -109,14 +109,18 @@ def latest_per_key(normalized: DataFrame) -> DataFrame:
 
 
 def merge_snapshot(snapshot: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Merge normalized changes into a snapshot (rows of ``latest_per_key`` that are live).
+    """Merge normalized changes into a stored snapshot: the last change of every key, deletes too.
 
-    Snapshot rows keep their log position, so merging a later part of the log into
-    the snapshot of an earlier part equals one pass over the whole log. Keys whose
-    last change is a delete are removed.
+    Rows keep their log position and deletes stay as rows, so merging a later part of
+    the log into the snapshot of an earlier part equals one pass over the whole log,
+    also when the later part repeats old entries. ``live_rows`` gives the current rows.
     """
-    latest = latest_per_key(changes if snapshot is None else snapshot.unionByName(changes))
-    return latest.where(F.col("log_opt") != "DELETE")
+    return latest_per_key(changes if snapshot is None else snapshot.unionByName(changes))
+
+
+def live_rows(snapshot: DataFrame) -> DataFrame:
+    """Current source rows of a snapshot: ``db_table, id, datas`` of keys whose last change is not a delete."""
+    return snapshot.where(F.col("log_opt") != "DELETE").select("db_table", "id", "datas")
 
 
 def key_registry(registry: DataFrame) -> DataFrame:

@@ -1,39 +1,34 @@
 """Flatten JSON documents of unknown shape into ``(id, key, value)`` rows.
 
-Each document is parsed once into a variant. A recursive CTE walks it with
-``variant_explode``: every level is a distributed join step over all documents,
-and a document never leaves its task as a whole. ``value`` is a scalar's JSON
-text (strings without quotes), null for JSON null; unparsable documents give no
-rows.
+Each document is parsed once into a variant. One level of all documents is
+expanded at a time, as long as objects or arrays are left, and every level is
+checkpointed, so neither depth nor the number of leaves is limited. ``value`` is
+a scalar's JSON text (strings without quotes), null for JSON null; unparsable
+documents, empty objects and empty arrays give no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from fleetstream.session import checkpoint_root
 
 # Key naming: the full path joined by '_' (array elements by 0-based index), the
 # nearest parent and the leaf (array elements keep their array's name), or the leaf only.
 NAMINGS = ("path", "parent", "leaf")
 
-_FLATTEN_SQL = """
-WITH RECURSIVE walk(id, path, name, pkey, v, depth) AS (
-    SELECT id, CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS STRING), doc, 0
-    FROM (SELECT id, try_parse_json(body) AS doc FROM {src})
-    WHERE doc IS NOT NULL
-    UNION ALL
-    SELECT w.id,
-           CASE WHEN w.path IS NULL THEN s.seg ELSE w.path || '_' || s.seg END,
-           CASE WHEN e.key IS NULL THEN coalesce(w.name || '_', '') || s.seg ELSE e.key END,
-           coalesce(w.name || '_', '') || s.seg,
-           e.value,
-           w.depth + 1
-    FROM walk w, LATERAL variant_explode(w.v) AS e,
-         LATERAL (SELECT coalesce(e.key, CAST(e.pos AS STRING)) AS seg) AS s
-    WHERE w.depth < {max_depth}
-      AND (schema_of_variant(w.v) LIKE 'OBJECT%' OR schema_of_variant(w.v) LIKE 'ARRAY%')
-      AND (w.depth < 1 OR {deep})
-)
-SELECT id, path, name, pkey, v FROM walk WHERE depth > 0
+_ROOT_SQL = """
+SELECT id, CAST(NULL AS STRING) AS path, CAST(NULL AS STRING) AS name, CAST(NULL AS STRING) AS pkey, doc AS v, TRUE AS inner
+FROM (SELECT id, try_parse_json(body) AS doc FROM {docs}) WHERE doc IS NOT NULL
+"""
+_LEVEL_SQL = """
+SELECT id, path, name, pkey, v, schema_of_variant(v) LIKE 'OBJECT%' OR schema_of_variant(v) LIKE 'ARRAY%' AS inner
+FROM (SELECT w.id, coalesce(w.path || '_', '') || coalesce(e.key, CAST(e.pos AS STRING)) AS path,
+             coalesce(e.key, coalesce(w.name || '_', '') || e.pos) AS name,
+             coalesce(w.name || '_', '') || coalesce(e.key, CAST(e.pos AS STRING)) AS pkey, e.value AS v
+      FROM {nodes} w, LATERAL variant_explode(w.v) AS e)
 """
 
 
@@ -41,27 +36,25 @@ def _scalar_text(v: str) -> str:
     return f"CASE WHEN is_variant_null({v}) THEN NULL ELSE CAST({v} AS STRING) END"
 
 
-def flatten_json(spark: SparkSession, docs: DataFrame, mode: str = "deep", naming: str = "path",
-                 max_depth: int = 64) -> DataFrame:
+def flatten_json(spark: SparkSession, docs: DataFrame, mode: str = "deep", naming: str = "path") -> DataFrame:
     """``docs`` has ``id`` and ``body`` (JSON text). Mode ``deep``: one row per leaf.
     Mode ``top``: one row per top-level field, objects and arrays as their JSON text."""
     if mode not in ("deep", "top"):
         raise ValueError("mode must be deep or top")
     if naming not in NAMINGS:
         raise ValueError(f"naming must be one of {NAMINGS}")
-    deep = "true" if mode == "deep" else "false"
-    walked = spark.sql(_FLATTEN_SQL.format(src="{src}", max_depth=int(max_depth), deep=deep), src=docs)
-    container = "(schema_of_variant(v) LIKE 'OBJECT%' OR schema_of_variant(v) LIKE 'ARRAY%')"
-    if mode == "deep":
-        rows = walked.where(f"NOT {container}")
-        value = _scalar_text("v")
-    else:
-        rows = walked
-        value = f"CASE WHEN {container} THEN to_json(v) ELSE {_scalar_text('v')} END"
-    if naming == "path":
-        key = "path"
-    elif naming == "leaf":
-        key = "name"
-    else:
-        key = "pkey"
-    return rows.selectExpr("id", f"{key} AS key", f"{value} AS value")
+    key = {"path": "path", "leaf": "name", "parent": "pkey"}[naming]
+    level = spark.sql(_LEVEL_SQL, nodes=spark.sql(_ROOT_SQL, docs=docs))
+    if mode == "top":
+        return level.selectExpr("id", f"{key} AS key", f"CASE WHEN inner THEN to_json(v) ELSE {_scalar_text('v')} END AS value")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    levels = []
+    while True:
+        level = level.checkpoint()
+        levels.append(level.where("NOT inner"))
+        nodes = level.where("inner")
+        if nodes.isEmpty():
+            break
+        level = spark.sql(_LEVEL_SQL, nodes=nodes)
+    return reduce(DataFrame.unionByName, levels).selectExpr("id", f"{key} AS key", f"{_scalar_text('v')} AS value")

@@ -73,13 +73,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, array_
 # ---------------------------------------------------------------------------
 
 def grid_size_deg(radius_m: float) -> float:
-    """Cell width in degrees: one radius of latitude."""
-    return radius_m / METRES_PER_DEGREE
+    """Cell width in degrees: at least one radius of latitude, and a whole number of cells round the globe."""
+    return 360.0 / max(1, math.floor(360.0 * METRES_PER_DEGREE / radius_m))
 
 
 def cell_ix(lng: Column, g: float) -> Column:
     """Grid column of a longitude on cells ``g`` degrees wide (wrapping at 180)."""
-    n = int(math.ceil(360.0 / g))
+    n = round(360.0 / g)
     return F.pmod(F.floor((lng + F.lit(180.0)) / F.lit(g)), F.lit(n)).cast("long")
 
 
@@ -104,7 +104,7 @@ def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataF
     ix1 = F.floor((F.col("plng") + dlng + F.lit(180.0)) / F.lit(g)).cast("long")
     iy0 = F.floor((F.col("plat") - F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
     iy1 = F.floor((F.col("plat") + F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
-    n = int(math.ceil(360.0 / g))
+    n = round(360.0 / g)
     cand = F.struct(F.col("plng"), F.col("plat"), *[F.col(c) for c in payload]).alias("p")
     cells = (places
              .withColumn("ix", F.explode(F.sequence(ix0, ix1)))

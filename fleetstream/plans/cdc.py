@@ -39,18 +39,19 @@ def cdc_normalize_with_registry(spark: SparkSession, data_dir: str) -> DataFrame
     return cdc.normalize_changes(_events(spark, data_dir), registry=reg)
 
 
-def cdc_merge_snapshot(spark: SparkSession, data_dir: str, db_table: str | None = None) -> DataFrame:
+def cdc_merge_snapshot(spark: SparkSession, data_dir: str, db_table: str | None = None,
+                       previous: str | None = None, output: str | None = None) -> DataFrame:
     """Current rows of each source table (or of ``db_table``) rebuilt from the change log.
 
-    The snapshot is written as a Parquet table with the log position of each row,
-    so the next run can merge only newer changes into it.
+    The snapshot is written to ``output`` (a new run folder by default). A later run
+    takes that path as ``previous`` and merges its part of the log into it.
     """
     changes = cdc_normalize(spark, data_dir)
     if db_table:
         changes = changes.where(F.col("db_table") == db_table)
-    path = f"{run_folder(spark, 'cdc_merge_snapshot')}/snapshot"
-    cdc.merge_snapshot(None, changes).write.parquet(path)
-    return spark.read.parquet(path).select("db_table", "id", "datas")
+    path = output or f"{run_folder(spark, 'cdc_merge_snapshot')}/snapshot"
+    cdc.merge_snapshot(spark.read.parquet(previous) if previous else None, changes).write.parquet(path)
+    return cdc.live_rows(spark.read.parquet(path))
 
 
 def change_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:

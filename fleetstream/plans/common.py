@@ -21,12 +21,12 @@ def plays(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     return decode_plays(read_table(spark, data_dir, "play_messages", spread=True), carry=carry)
 
 
-def busiest_day(df: DataFrame, day_col: str = "bdp_day") -> str | None:
+def busiest_day(df: DataFrame, day_col: str = "bdp_day") -> str:
     """The day with the most rows (ties: the later day); the default of daily jobs.
 
     Robust to dirty device clocks, which put a few rows on far-past or far-future
-    days. One row per day is aggregated; one value reaches the driver.
+    days. Without any day it is the first day of 1970. One row per day is aggregated; one value reaches the driver.
     """
     row = (df.where(F.col(day_col).isNotNull()).groupBy(day_col).count()
            .orderBy(F.col("count").desc(), F.col(day_col).desc()).first())
-    return row[0] if row else None
+    return row[0] if row else "19700101"

@@ -11,9 +11,10 @@ NULL_TEXT = "\\N"
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", append: bool = True, miss_marker: str = "[]",
-                    files: int | None = 1, null_text: str = NULL_TEXT) -> None:
+                    files: int | None = None, null_text: str = NULL_TEXT) -> None:
     """Write text columns trimmed, ``miss_marker`` cells as empty, with a header in each file.
 
+    Every task writes a file of its own; ``files`` merges them into that many.
     ``append`` adds new files next to the existing ones, so earlier rows stay.
     Nulls are written as ``null_text`` and empty strings as ``""``, which keeps
     them apart on reading.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 @contextlib.contextmanager
@@ -61,6 +61,26 @@ def insert_by_name(df: DataFrame, table: str, overwrite: bool = False, cluster_b
         out.write.insertInto(table, overwrite=overwrite)
 
 
+def replace_days(df: DataFrame, table: str, selected, day_col: str = "bdp_day") -> None:
+    """Replace the day partitions that ``selected`` (a function of the day) accepts by the rows of ``df``.
+
+    Selected days without rows lose their partition, so nothing of an earlier run stays.
+    """
+    spark = df.sparkSession
+    earlier = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    earlier = [day for day in earlier if selected(day)]
+    insert_by_name(df, table, overwrite=True, cluster_by=[day_col])
+    for day in days_without_rows(df, day_col, earlier):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{day_col}` = '{day}')")
+
+
+def days_without_rows(df: DataFrame, day_col: str, days: list[str]) -> set[str]:
+    """Those of ``days`` that ``df`` has no row of; costs nothing if ``days`` is empty."""
+    if not days:
+        return set()
+    return set(days) - {r[0] for r in df.where(F.col(day_col).isin(*days)).select(day_col).distinct().collect()}
+
+
 def save_table(df: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Create, replace or append to a managed table (modes overwrite, append, ignore, error)."""
     df.write.mode(mode).format(fmt).saveAsTable(table)

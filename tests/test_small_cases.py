@@ -69,7 +69,9 @@ def test_change_log_latest_and_feed(spark):
     full = cdc.merge_snapshot(None, norm)
     half = cdc.merge_snapshot(cdc.merge_snapshot(None, norm.where("log_offset < 25")), norm.where("log_offset >= 25"))
     assert sorted(full.collect()) == sorted(half.collect())
-    assert [r.id for r in full.collect()] == ["1"]
+    assert [r.id for r in cdc.live_rows(full).collect()] == ["1"]
+    again = cdc.merge_snapshot(full, norm.where("log_offset < 35"))
+    assert [r.id for r in cdc.live_rows(again).collect()] == ["1"]
 
 
 def test_key_registry_overrides_key_flags(spark):
