@@ -12,10 +12,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetstream.llm.common import materialise
@@ -23,19 +25,41 @@ from fleetstream.llm.elias_fano import EliasFano
 
 END_ID = 0
 SEGMENT_TOKENS = 1 << 22
-CACHED_WORDS = 400_000
-SEGMENT = ("part int, segment int, before bigint, n_tokens bigint, id_bytes int, ids binary, doc_ids array<bigint>, "
-           "width int, low binary, high binary, steps binary")
-#: Where a byte-level tokenizer always begins a new piece: at a space that follows something else than a space.
-PIECE_STARTS = re.compile(r"(?<=\S)(?= )")
+CACHED_PIECES = 1_000_000
+SEGMENT = ("part bigint, segment bigint, before bigint, n_tokens bigint, id_bytes bigint, ids binary, "
+           "doc_ids array<bigint>, width bigint, low binary, high binary, steps binary")
+#: Kinds of ASCII characters: 1 white space, 2 letters, 3 digits, 4 punctuation. Apostrophes, which begin endings
+#: such as 's, and bars, which stand in special tokens, are of no kind, like all other characters.
+KINDS = np.array([0 if c in "'|" or ord(c) > 127 else 1 if c in " \t\n\v\f\r" else 2 if c.isalpha() else 3 if c.isdigit()
+                  else 4 if c.isprintable() else 0 for c in map(chr, range(256))], np.uint8)
 
 
-class Encoder:
-    """Encodes texts with a byte-level tokenizer of the ``tokenizers`` library.
+def pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """Texts cut into pieces that a byte-level tokenizer treats independently, and the number of the first piece
+    of each text, with their total at the end.
 
-    Such a tokenizer treats the pieces between spaces independently, so each
-    distinct piece is encoded once and remembered.
+    Cuts are made where the kind of character changes, but for those between a space
+    and what follows it. A cut left out only makes a piece longer.
     """
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    first, last = bounds[[0, -1]]
+    kinds = KINDS[np.frombuffer(content or b"", np.uint8)[first:last]]
+    cut = np.zeros(last - first + 1, bool)
+    cut[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] > 1) & (kinds[1:] > 0)
+    cut[bounds - first] = True
+    starts = (np.flatnonzero(cut) + first).astype(np.int32)
+    return (pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content or pa.py_buffer(b"")),
+            np.searchsorted(starts, bounds))
+
+
+#: Pieces that are encoded alike when they stand on a line of their own.
+WORD = re.compile(r" ?\S+")
+
+
+class Encoder:
+    """Encodes texts with a byte-level tokenizer of the ``tokenizers`` library; each distinct piece is encoded
+    once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,17 +67,43 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian integers of type ``kind``."""
-        split = [PIECE_STARTS.split(t) for t in texts]
-        if len(self.known) > CACHED_WORDS:
+        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, new: list[str]) -> None:
+        """Encode pieces and remember their ids. Words go on lines of one text, which takes half the time."""
+        words = [piece for piece in new if WORD.fullmatch(piece)]
+        lines = self.tokenizer.encode_batch_fast(["\n".join([*words, ""])], add_special_tokens=False)[0]
+        ids, first = np.array(lines.ids, self.kind), 0
+        held, size = ids.tobytes(), self.kind.itemsize
+        for word, end in zip(words, (np.flatnonzero(ids == self.newline) * size).tolist(), strict=True):
+            self.known[word.encode()] = held[first:end]
+            first = end + size
+        others = [piece for piece in new if not WORD.fullmatch(piece)]
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[piece.encode()] = np.array(found.ids, self.kind).tobytes()
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and the end of each text among them."""
+        cut, firsts = pieces(texts)
+        coded = cut.dictionary_encode()
+        distinct, which = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
+        if len(self.known) > CACHED_PIECES:
             self.known = {}
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        self.learn([piece.decode() for piece in distinct if piece not in self.known])
+        found = [self.known[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        counts = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        # Position of each id among those of the distinct pieces.
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(found), self.kind)[places], ends[firsts[1:]]
+
+
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that later tasks know the pieces of earlier ones."""
+    return Encoder(path)
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -65,36 +115,46 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, id_col: str = "doc_
     equal ids stand in the order of their texts.
     """
 
-    def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
-        end = np.array([end_id], encoder.kind).tobytes()
+        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         number = before = size = 0
-        ids, names = [], []
-
-        def packed() -> pd.DataFrame:
-            lengths = np.array([len(x) for x in ids]) // encoder.kind.itemsize
-            ends = EliasFano.encode(np.cumsum(lengths))
-            return pd.DataFrame([[part, number, before, size, encoder.kind.itemsize, b"".join(ids), names,
-                                  ends.width, ends.low, ends.high, ends.steps]], columns=COLUMNS)
-
-        for pdf in batches:
-            texts = pdf["text"].tolist()
-            for k in range(0, len(texts), 256):
-                for name, encoded in zip(pdf["id"].iloc[k:k + 256], encoder.encode(texts[k:k + 256])):
-                    ids.append(encoded + end)
-                    names.append(None if pd.isna(name) else int(name))
-                    size += len(ids[-1]) // encoder.kind.itemsize
-                    if size >= segment_tokens:
-                        yield packed()
-                        number, before, size, ids, names = number + 1, before + size, 0, [], []
+        ids, lengths, names = [], [], []
+
+        def packed() -> pa.RecordBatch:
+            ends = EliasFano.encode(np.cumsum(np.concatenate(lengths)))
+            values = [part, number, before, size, encoder.kind.itemsize, b"".join(ids), names, ends.width, ends.low,
+                      ends.high, ends.steps]
+            return pa.RecordBatch.from_arrays([pa.array([v], pa.list_(pa.int64()) if v is names else None) for v in values],
+                                              COLUMNS)
+
+        for batch in batches:
+            for docs in portions(batch, segment_tokens):
+                found, ends = encoder.encode(docs["text"])
+                ids.append(np.insert(found, ends, end_id).tobytes())
+                lengths.append(np.diff(ends, prepend=0) + 1)
+                names.extend(docs["id"].to_pylist())
+                size += len(found) + len(ends)
+                if size >= segment_tokens:
+                    yield packed()
+                    number, before, size, ids, lengths, names = number + 1, before + size, 0, [], [], []
         if ids:
             yield packed()
 
     (docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id", "text")
-     .mapInPandas(segments, SEGMENT).write.option("compression", "zstd").parquet(path))
+     .mapInArrow(segments, SEGMENT).write.option("compression", "zstd").parquet(path))
+
+
+def portions(batch: pa.RecordBatch, most: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose texts have up to ``most`` bytes together, or a single longer one."""
+    sizes = pc.binary_length(batch["text"]).to_numpy()
+    ends, first = np.cumsum(sizes), 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last
 
 
 COLUMNS = [field.split()[0] for field in SEGMENT.split(", ")]

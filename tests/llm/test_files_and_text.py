@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from fleetstream.llm import jobs, page_text, token_files
 from fleetstream.llm.elias_fano import EliasFano
 from fleetstream.session import run_folder
@@ -27,14 +28,14 @@ def test_boundaries_take_little_space():
     assert 8 * len(coded.low + coded.high + coded.steps) < 13 * len(ends)
 
 
-@settings(max_examples=80, deadline=None)
-@given(st.lists(st.text(alphabet=" \n\t  \x1caB1.,'é世😀<|>", max_size=40), max_size=5))
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet=" \n\t\u2003\u3000  \x1caB1.,'é世😀<|>", max_size=40), max_size=5))
 def test_pieces_encode_like_whole_texts(texts):
-    path = jobs.tokenizer_file()
-    encoder = token_files.Encoder(path)
+    encoder = token_files.shared_encoder(jobs.tokenizer_file())
     texts.append("a <|endoftext|>  b  don't\n x")
-    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts)] == want
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids, ends = encoder.encode(pa.array(["left out", *texts], pa.string())[1:])
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
 
 
 def test_token_file_holds_the_corpus_in_order(spark):
