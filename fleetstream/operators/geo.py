@@ -46,25 +46,22 @@ def with_geohash(df: DataFrame, lng: str = "lng", lat: str = "lat", length: int
 # Broadcast with a size check
 # ---------------------------------------------------------------------------
 
-# Lookup tables larger than this (rows, or array elements in all rows) are joined by
-# shuffle instead of broadcast.
+# Lookup tables larger than this are joined by shuffle instead of broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_ELEMENTS = 2_000_000
+BROADCAST_MAX_BYTES = 200_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, array_col: str | None = None,
-                       max_elements: int = BROADCAST_MAX_ELEMENTS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Hint a broadcast only after measuring the table; larger tables are left to a shuffle join.
 
     Derived lookup tables (grouped cell arrays) have no reliable size statistics,
-    so one small aggregate counts the rows and, with ``array_col``, the array
-    elements they hold: that is the proof of the bound.
+    so one small aggregate counts the rows and the bytes they take as JSON, which
+    is about their size in memory: that is the proof of the bound.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if array_col:
-        aggs.append(F.sum(F.size(array_col)).alias("e"))
-    row = df.agg(*aggs).first()
-    small = row["n"] <= max_rows and (not array_col or (row["e"] or 0) <= max_elements)
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    row = df.agg(F.count(F.lit(1)).alias("n"), size.alias("bytes")).first()
+    small = row["n"] <= max_rows and (row["bytes"] or 0) <= max_bytes
     return F.broadcast(df) if small else df
 
 
@@ -132,7 +129,7 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     first = F.min(F.struct(*[F.col(o) for o in order], *[F.col(p).alias(f"__p_{p}") for p in payload]))
     places = (places.groupBy("plng", "plat").agg(first.alias("__f"))
               .select("plng", "plat", *[F.col(f"__f.__p_{p}").alias(p) for p in payload]))
-    index = broadcast_if_small(place_index(places, radius_m, payload), array_col="cands")
+    index = broadcast_if_small(place_index(places, radius_m, payload))
     pts = points.withColumn("ix", cell_ix(F.col(lng), g)).withColumn("iy", cell_iy(F.col(lat), g))
     joined = pts.join(index, ["ix", "iy"], "left")
     x, y = F.col(lng), F.col(lat)
@@ -171,7 +168,7 @@ def zone_matches(points: DataFrame, zones: DataFrame, lengths: list[int], lng: s
         zn = (z.where(F.length("zcell") == n).groupBy("zcell").agg(F.collect_list("z").alias(f"__z{n}"))
               .withColumnRenamed("zcell", f"__k{n}"))
         pts = pts.withColumn(f"__k{n}", F.substring("__cell", 1, n))
-        pts = pts.join(broadcast_if_small(zn, array_col=f"__z{n}"), f"__k{n}", "left").drop(f"__k{n}")
+        pts = pts.join(broadcast_if_small(zn), f"__k{n}", "left").drop(f"__k{n}")
         cols.append(F.coalesce(F.col(f"__z{n}"), F.array().cast("array<struct<zone_id:bigint,kind:string>>")))
     matches = F.concat(*cols) if cols else F.array().cast("array<struct<zone_id:bigint,kind:string>>")
     out = pts.withColumn("zones", F.when(F.col("__cell").isNotNull(), matches)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetstream.operators.documents import flatten_json
-from fleetstream.operators.geo import nearest_place
+from fleetstream.operators.geo import broadcast_if_small, nearest_place
 from fleetstream.plans import geo, pings, plays
 from fleetstream.sinks.csv import read_delimited, write_delimited
 from tests.helpers import data_folder, envelope
@@ -81,3 +81,9 @@ def test_delimited_text_is_written_by_every_task(spark):
     write_delimited(frame, path)
     back = read_delimited(spark, path)
     assert len(back.inputFiles()) == 8 and sorted(r.id for r in back.collect()) == sorted([str(k) for k in range(100)] * 2)
+
+
+def test_broadcasts_only_below_a_size_in_bytes(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS address")
+    hinted = [broadcast_if_small(wide, max_bytes=most)._jdf.queryExecution().analyzed().toString() for most in (9_000, 90_000)]
+    assert ["ResolvedHint" in plan for plan in hinted] == [False, True]
