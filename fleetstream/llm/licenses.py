@@ -2,7 +2,8 @@
 
 Documents and license texts are cut into windows of a few word shingles. Windows
 that share a smallest hash in any band name a license to look for at that place;
-there the exact share of the license's shingles decides.
+there the exact share of the license's shingles decides. Statements shorter than a
+shingle are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -12,23 +13,59 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from fleetstream.llm.common import broadcast_if_small, materialise, token_hashes
 
 #: Usual statements and notices of public licenses: name, text.
-NOTICES = (
+STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("All-rights-reserved", "All rights reserved"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("BSD", "under the BSD License"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
-    ("MIT", "Released under the MIT License"),
+    ("ISC", "under the ISC License"),
+    ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Public-domain", "released into the public domain"),
+    ("Public-domain", "dedicated to the public domain"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
+             "held liable for any damages arising from the use of this software"),
+)
+#: Licenses that are cited by title and version: short name, title, versions.
+TITLES = (
+    ("Apache", "Apache License", ("2.0",)),
+    ("Apache", "Apache Software License", ("1.0", "1.1", "2.0")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("BSL", "Boost Software License", ("1.0",)),
+    ("CDDL", "Common Development and Distribution License", ("1.0", "1.1")),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("EUPL", "European Union Public Licence", ("1.1", "1.2")),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    ("ODbL", "Open Database License", ("1.0",)),
+)
+CITED = ("{} {}", "{}, Version {}", "{} v{}", "{}, v. {}")
+#: Conditions of Creative Commons licenses and how their titles spell them.
+COMMONS = {"BY": ("Attribution",), "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+           "BY-NC": ("Attribution-NonCommercial", "Attribution-Non-Commercial"),
+           "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs"),
+           "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"),
+           "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs")}
+COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+NOTICES = (
+    *STATEMENTS,
+    *((f"{name}-{version}", form.format(title, version)) for name, title, versions in TITLES for version in versions
+      for form in CITED),
+    *((f"CC-{terms}-{version}", form.format(version)) for terms, titles in COMMONS.items() for version in COMMONS_VERSIONS
+      for form in (f"CC {terms} {{}}", f"creativecommons.org/licenses/{terms}/{{}}", *(f"Creative Commons {t} {{}}" for t in titles))),
 )
 SHINGLE = 5
 CONTAINED = 0.8
@@ -58,10 +95,15 @@ def bands(frame: DataFrame, words: str, step: int, *keep: str) -> DataFrame:
         *[F.col(f"_{k}").bitwiseXOR(F.col("_order")) for k in range(WINDOW)]).alias("least"))
 
 
-def shingles(words: Column) -> Column:
-    """Distinct shingles of an array of word hashes."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE + 1),
-                                        lambda i: F.slice(words, i, SHINGLE)))
+def run_hash(words: str, at: Column, length: int) -> Column:
+    """Hash of ``length`` words from ``at`` on; null if there are not so many."""
+    return F.when(at + length <= F.size(words), F.xxhash64(*[F.get(words, at + i) for i in range(length)]))
+
+
+def shingles(words: Column, length: Column) -> Column:
+    """Hashes of all runs of ``length`` words in an array of word hashes."""
+    return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(1), F.size(words) - length + 1),
+                                                       lambda i: F.xxhash64(F.slice(words, i, length))))
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id",
@@ -70,23 +112,34 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
 
     ``templates`` (``license, notice``; the built-in ones by default) is a small table
     that fits in memory. A notice is found where at least ``contained`` of its
-    five-word shingles stand together in the document; case and punctuation do not
-    matter. ``word`` is about where the first one begins, counted in words. Texts and
-    notices of fewer than five words, null ones too, match nothing. Rows with the
-    same id count as one document; rows without an id are not searched.
+    five-word shingles stand together in the document, a notice of fewer than five
+    words where it stands as a whole; case and punctuation do not matter. ``word`` is
+    where the first one begins, counted in words. Texts and notices without words,
+    null ones too, match nothing. Rows with the same id count as one document; rows
+    without an id are not searched.
     """
     templates = notices(docs.sparkSession) if templates is None else templates
+    length = F.least(F.size("theirs"), F.lit(SHINGLE))
     known = (templates.select("license", token_hashes(F.col("notice")).alias("theirs")).distinct()
-             .where(F.size("theirs") >= SHINGLE).withColumn("notice", F.xxhash64("license", "theirs")))
+             .where(F.size("theirs") > 0).withColumn("notice", F.xxhash64("license", "theirs"))
+             .withColumn("length", length).withColumn("parts", F.array_distinct(shingles(F.col("theirs"), length))))
     wanted = bands(known, "theirs", 1, "notice").groupBy("least", "notice").agg(F.min("at").alias("their_at"))
+    whole = known.select("notice", F.coalesce(*[F.when(F.size("theirs") == n, run_hash("theirs", F.lit(0), n))
+                                                for n in range(1, SHINGLE)]).alias("run")).where("run is not null")
     ours = docs.select(F.col(id_col).alias("doc_id"), token_hashes(F.col(text_col)).alias("ours")).where("doc_id is not null")
     start = F.greatest(F.col("at") - F.col("their_at") - WINDOW, F.lit(0))
-    places = materialise(bands(ours, "ours", STEP, "doc_id").join(F.broadcast(wanted), "least")
-                         .select("doc_id", "notice", (start - start % WINDOW).alias("word")).distinct(), "license-places")
-    region = F.slice("ours", F.col("word") + 1, F.size("theirs") + 4 * WINDOW)
-    share = F.size(F.array_intersect(shingles(F.col("theirs")), shingles(region))) / F.size(shingles(F.col("theirs")))
+    near = (bands(ours, "ours", STEP, "doc_id").join(F.broadcast(wanted), "least")
+            .select("doc_id", "notice", (start - start % WINDOW).alias("word")))
+    runs = (ours.select("doc_id", "ours", F.posexplode("ours").alias("word", "_first"))
+            .select("doc_id", "word", F.explode(F.array(*[run_hash("ours", F.col("word"), n) for n in range(1, SHINGLE)])).alias("run")))
+    short = runs.join(F.broadcast(whole), "run").select("doc_id", "notice", "word")
+    places = materialise(near.unionByName(short).distinct(), "license-places")
+    region = shingles(F.slice("ours", F.col("word") + 1, F.size("theirs") + 4 * WINDOW), F.col("length"))
     return (ours.join(broadcast_if_small(places), "doc_id").join(F.broadcast(known), "notice")
-            .select("doc_id", "license", "word", share.alias("containment"))
-            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"),
-                                              F.min(F.when(F.col("containment") >= contained, F.col("word"))).alias("word"))
-            .where(F.col("containment") >= contained))
+            .select("doc_id", "license", "word", "parts", region.alias("region"))
+            .select("doc_id", "license", "word", F.array_remove(F.transform("parts", lambda part: F.array_position("region", part)), 0)
+                    .alias("found"), F.size("parts").alias("parts"))
+            .select("doc_id", "license", (F.col("word") + F.array_min("found") - 1).cast("int").alias("word"),
+                    (F.size("found") / F.col("parts")).alias("containment"))
+            .where(F.col("containment") >= contained)
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word")))

@@ -42,6 +42,14 @@ def test_license_notices_are_found(spark):
     assert got == {(k + 1, name) for k, (name, _) in enumerate(licenses.NOTICES)}
 
 
+def test_short_statements_and_other_versions_are_found(spark):
+    texts = ["All rights reserved.", "(c) 2020 A. B., all rights reserved", "all rights are reserved", "Licensed under CC BY-SA 3.0.",
+             "see https://creativecommons.org/licenses/by-nd/2.0/", "Some words first. Eclipse Public License v2.0", "MIT"]
+    got = {(r.doc_id, r.license, r.word) for r in licenses.find_licenses(cases.documents(spark, texts)).collect()}
+    assert got == {(1, "All-rights-reserved", 0), (2, "All-rights-reserved", 4), (4, "CC-BY-SA-3.0", 2), (5, "CC-BY-ND-2.0", 2),
+                   (6, "EPL-2.0", 3)}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: datetime(2026, 3, d)
     entries = spark.createDataFrame(
