@@ -24,9 +24,6 @@ STATEMENTS = (
                 "software and accompanying documentation covered by this license"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
     ("ISC", "under the ISC License"),
@@ -35,6 +32,7 @@ STATEMENTS = (
             "associated documentation files, to deal in the Software without restriction"),
     ("Public-domain", "released into the public domain"),
     ("Public-domain", "dedicated to the public domain"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("WTFPL", "Do What The Fuck You Want To Public License"),
     ("Zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
              "held liable for any damages arising from the use of this software"),
@@ -53,6 +51,17 @@ TITLES = (
     ("ODbL", "Open Database License", ("1.0",)),
 )
 CITED = ("{} {}", "{}, Version {}", "{} v{}", "{}, v. {}")
+#: GNU licenses: short name, title, versions; the empty one stands for notices that name none.
+GNU = (
+    ("GPL", "GNU General Public License", ("", "1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("", "2")),
+    ("LGPL", "GNU Lesser General Public License", ("", "2", "2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("", "3")),
+)
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as published "
+              "by the Free Software Foundation")
+GNU_CITED = ("{}, version {}", "{} v{}", "licensed under the {}, version {}", "licensed under the {} v{}", "version {1} of the {0}",
+             GNU_HEADER + ", either version {} of the License")
 #: Conditions of Creative Commons licenses and how their titles spell them.
 COMMONS = {"BY": ("Attribution",), "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
            "BY-NC": ("Attribution-NonCommercial", "Attribution-Non-Commercial"),
@@ -64,6 +73,9 @@ NOTICES = (
     *STATEMENTS,
     *((f"{name}-{version}", form.format(title, version)) for name, title, versions in TITLES for version in versions
       for form in CITED),
+    *((f"{name}-{version}{'' if '.' in version else '.0'}" if version else name, form.format(title, version))
+      for name, title, versions in GNU for version in versions
+      for form in (GNU_CITED if version else ("licensed under the {}", GNU_HEADER))),
     *((f"CC-{terms}-{version}", form.format(version)) for terms, titles in COMMONS.items() for version in COMMONS_VERSIONS
       for form in (f"CC {terms} {{}}", f"creativecommons.org/licenses/{terms}/{{}}", *(f"Creative Commons {t} {{}}" for t in titles))),
 )
@@ -106,6 +118,16 @@ def shingles(words: Column, length: Column) -> Column:
                                                        lambda i: F.xxhash64(F.slice(words, i, length))))
 
 
+def best(found: DataFrame) -> DataFrame:
+    """Matches in ``found`` whose words no better match covers: one that holds more words, or as many of a shorter notice."""
+    rank = F.struct("held", "containment")
+    over = found.select("doc_id", "text", F.explode(F.sequence("word", "last")).alias("word"), F.col("last").alias("_last"),
+                        rank.alias("_rank")).distinct()
+    ours, better = found.withColumn("rank", rank).alias("a"), over.alias("b")
+    same = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("doc_id", "text", "word")]
+    return ours.join(better, [*same, F.col("a.last") <= F.col("_last"), F.col("rank") < F.col("_rank")], "left_anti")
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id",
                   text_col: str = "text", contained: float = CONTAINED) -> DataFrame:
     """License notices in documents: ``doc_id, license, containment, word``.
@@ -115,7 +137,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     five-word shingles stand together in the document, a notice of fewer than five
     words where it stands as a whole; case and punctuation do not matter. ``word`` is
     where the first one begins, counted in words. Texts and notices without words,
-    null ones too, match nothing. Rows with the same id count as one document; rows
+    null ones too, match nothing. Where notices of several licenses match the same
+    words, the one that explains most of them counts. Rows with the same id count as one document; rows
     without an id are not searched.
     """
     templates = notices(docs.sparkSession) if templates is None else templates
@@ -135,11 +158,14 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     short = runs.join(F.broadcast(whole), "run").select("doc_id", "notice", "word")
     places = materialise(near.unionByName(short).distinct(), "license-places")
     region = shingles(F.slice("ours", F.col("word") + 1, F.size("theirs") + 4 * WINDOW), F.col("length"))
-    return (ours.join(broadcast_if_small(places), "doc_id").join(F.broadcast(known), "notice")
-            .select("doc_id", "license", "word", "parts", region.alias("region"))
-            .select("doc_id", "license", "word", F.array_remove(F.transform("parts", lambda part: F.array_position("region", part)), 0)
-                    .alias("found"), F.size("parts").alias("parts"))
-            .select("doc_id", "license", (F.col("word") + F.array_min("found") - 1).cast("int").alias("word"),
-                    (F.size("found") / F.col("parts")).alias("containment"))
-            .where(F.col("containment") >= contained)
+    found = (ours.join(broadcast_if_small(places), "doc_id").join(F.broadcast(known), "notice")
+             .select("doc_id", F.xxhash64("ours").alias("text"), "license", "word", "parts", "length", region.alias("region"))
+             .select("doc_id", "text", "license", "word", "length", F.size("parts").alias("parts"),
+                     F.array_remove(F.transform("parts", lambda part: F.array_position("region", part)), 0).alias("found"))
+             .select("doc_id", "text", "license", (F.col("word") + F.array_min("found") - 1).cast("int").alias("word"),
+                     (F.col("word") + F.array_max("found") + F.col("length") - 2).cast("int").alias("last"),
+                     (F.size("found") / F.col("parts")).alias("containment"),
+                     (F.size("found") + F.col("length") - 1).alias("held"))
+             .where(F.col("containment") >= contained).distinct())
+    return (best(materialise(found, "license-matches"))
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word")))

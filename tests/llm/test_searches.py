@@ -50,6 +50,17 @@ def test_short_statements_and_other_versions_are_found(spark):
                    (6, "EPL-2.0", 3)}
 
 
+def test_versions_of_one_license_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later")
+    line = "This work is licensed under the GNU General Public License, version {}."
+    texts = [header.format("", 2), header.format("Affero ", 3), header.format("Lesser ", "2.1"), header.format("", 3), line.format(2),
+             line.format(3), line.format(2) + " Parts: " + line.format(3), line.split(",")[0], header.split(";")[0] + header.split(";")[1].format("")]
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(cases.documents(spark, texts)).collect()}
+    assert got == {(1, "GPL-2.0"), (2, "AGPL-3.0"), (3, "LGPL-2.1"), (4, "GPL-3.0"), (5, "GPL-2.0"), (6, "GPL-3.0"), (7, "GPL-2.0"),
+                   (7, "GPL-3.0"), (8, "GPL"), (9, "GPL")}
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda d: datetime(2026, 3, d)
     entries = spark.createDataFrame(
