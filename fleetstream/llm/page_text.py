@@ -75,6 +75,7 @@ class Page(HTMLParser):
         self.hidden = self.pre = 0
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
+        self.kept: list[str] = []
 
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
@@ -85,6 +86,8 @@ class Page(HTMLParser):
             ended, within = {"p"}, CELLS | {"table", "li"}
         self.end(ended, within)
         given = dict(attrs)
+        if tag in BREAKS or tag in CELLS or tag == "br":
+            self.put_kept()
         self.out.end_block(BREAKS.get(tag, 0)) if tag in BREAKS and not self.hidden else None
         if tag == "br" and not self.hidden:
             self.out.breaks, self.out.space = min(2, self.out.breaks + 1), False
@@ -124,8 +127,18 @@ class Page(HTMLParser):
             if self.open[k] in within or not tags:
                 return
 
+    def put_kept(self) -> None:
+        """Write the preformatted text read so far; called where a line ends, so that inline tags leave its spaces alone."""
+        text, self.kept = "".join(self.kept), []
+        for k, line in enumerate(text.split("\n")):
+            self.out.breaks += k > 0
+            if line.strip():
+                self.out.put(line.rstrip())
+
     def close_last(self) -> None:
         tag, (hides, out, indent) = self.open.pop(), self.undo.pop()
+        if tag in BREAKS or tag in CELLS:
+            self.put_kept()
         if tag in CELLS and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
@@ -150,10 +163,7 @@ class Page(HTMLParser):
             return
         if not self.pre:
             return self.out.flow(data)
-        for k, line in enumerate(data.split("\n")):
-            self.out.breaks += k > 0
-            if line.strip():
-                self.out.put(line.rstrip())
+        self.kept.append(data)
 
 
 def aligned(rows: list[list[str]]) -> list[str]:

@@ -64,6 +64,11 @@ def test_page_layout():
         "Name       Size\nlong name  1\n\n  keep\n    this\n\nend")
 
 
+def test_inline_tags_keep_preformatted_spaces():
+    html = "<p>a<pre><span>def</span> <b>f</b>():  \n<i>    </i><b>return</b>  1 <br>  x<div> y</div>\n</pre>b"
+    assert page_text.render(html) == "a\n\ndef f():\n    return  1\n  x\n y\n\nb"
+
+
 def test_broken_pages_end():
     assert page_text.render(None) == page_text.render("") == ""
     assert page_text.render("<div>" * 20_000 + "deep") == "deep"
