@@ -28,6 +28,8 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
         "option": ({"option"}, {"select"}), "td": (CELLS, {"table"}), "th": (CELLS, {"table"}),
         "tr": ({"tr"}, {"table"}), "body": ({"head"}, set())}
 ENDS |= {tag: (ROWS, {"table"}) for tag in ROWS}
+#: Tags that may stand in a head; any other one, or text, ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Cells wider than this do not widen their column.
@@ -81,6 +83,8 @@ class Page(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1:] == ["head"] and tag not in IN_HEAD:
+            self.close_last()
         ended, within = ENDS.get(tag, (set(), set()))
         if BREAKS.get(tag) and tag not in ENDS:
             ended, within = {"p"}, CELLS | {"table", "li"}
@@ -159,6 +163,8 @@ class Page(HTMLParser):
             self.out.end_block(BREAKS.get(tag, 0))
 
     def handle_data(self, data):
+        if self.open[-1:] == ["head"] and SPACE.sub("", data):
+            self.close_last()
         if self.hidden:
             return
         if not self.pre:

@@ -69,6 +69,11 @@ def test_inline_tags_keep_preformatted_spaces():
     assert page_text.render(html) == "a\n\ndef f():\n    return  1\n  x\n y\n\nb"
 
 
+def test_heads_end_where_the_body_begins():
+    assert page_text.render("<head><title>T</title><p>Hello") == "Hello"
+    assert page_text.render("<html><head>\n<meta charset=utf-8><noscript><img src=x>no</noscript><style>p{}</style>\nHello <b>you") == "Hello you"
+
+
 def test_broken_pages_end():
     assert page_text.render(None) == page_text.render("") == ""
     assert page_text.render("<div>" * 20_000 + "deep") == "deep"
