@@ -41,18 +41,21 @@ def check_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     A capture is blocked if its host or a domain above it was on a list at the time
     it was fetched. ``lists`` names all such lists in order; ``domain`` and
     ``valid_from`` tell the most specific entry, the latest one among equals. Captures
-    without a host or a time are on no list; rows with the same id share one verdict.
+    without a host or a time are on no list. Each capture is judged by its own URL and
+    time, also where several have the same id or none.
     """
     periods = broadcast_if_small(materialise(validity(entries), "list-periods"))
     found = captures.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                             F.col(time_col).alias("fetched_at"))
-    hits = (found.select("page_id", "fetched_at", F.explode(domains(host(F.col("url")))).alias("domain"))
+    hits = (found.select("page_id", "url", "fetched_at", F.explode(domains(host(F.col("url")))).alias("domain"))
             .join(periods, "domain")
             .where((F.col("fetched_at") >= F.col("valid_from"))
                    & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
-            .groupBy("page_id").agg(F.array_sort(F.collect_set("list")).alias("lists"),
-                                    F.max(F.struct(F.length("domain").alias("length"), "valid_from", "domain")).alias("entry")))
-    return (found.join(hits.withColumnRenamed("page_id", "_id"), F.col("page_id").eqNullSafe(F.col("_id")), "left")
+            .groupBy(F.col("page_id").alias("_id"), F.col("url").alias("_url"), F.col("fetched_at").alias("_time"))
+            .agg(F.array_sort(F.collect_set("list")).alias("lists"),
+                 F.max(F.struct(F.length("domain").alias("length"), "valid_from", "domain")).alias("entry")))
+    same = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in (("page_id", "_id"), ("url", "_url"), ("fetched_at", "_time"))]
+    return (found.join(hits, same, "left")
             .select("page_id", "url", "fetched_at", F.col("lists").isNotNull().alias("blocked"),
                     F.coalesce("lists", F.array().cast("array<string>")).alias("lists"),
                     F.col("entry.domain").alias("domain"), F.col("entry.valid_from").alias("valid_from")))

@@ -76,3 +76,12 @@ def test_lists_apply_as_of_the_fetch(spark):
     assert {k: r.lists for k, r in got.items() if r.blocked} == {2: ["spam"], 3: ["adult", "spam"], 5: ["spam"]}
     assert len(got) == 10 and got[3].domain == "www.bad.org" and got[5].valid_from == day(20)
     assert url_lists.check_captures(frame, entries.limit(0)).where("blocked").count() == 0
+
+
+def test_captures_with_one_id_are_judged_apart(spark):
+    day = lambda d: datetime(2026, 3, d)
+    entries = spark.createDataFrame([("bad.org", "spam", True, day(5))], "domain string, list string, listed boolean, at timestamp")
+    captures = [(k, url, day(d)) for k in (1, None) for url, d in (("//bad.org", 4), ("//bad.org", 6), ("//good.org", 6))]
+    frame = spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp")
+    got = [(r.page_id, r.url, r.fetched_at) for r in url_lists.check_captures(frame, entries).where("blocked").collect()]
+    assert sorted(got, key=str) == [(1, "//bad.org", day(6)), (None, "//bad.org", day(6))]
