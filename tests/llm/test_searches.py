@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import combinations
 
 from fleetstream.llm import decontamination, licenses, url_lists
 from tests.llm import cases
@@ -34,6 +35,24 @@ def test_passages_with_changed_words_are_found(spark):
         decontamination.BLOCK_SEEDS = before
 
 
+def test_short_items_are_found_with_every_change_allowed(spark):
+    rng = random.Random(3)
+    items = [cases.sentence(rng, n) for n in range(1, 16)]
+    texts, want = [], set()
+    for n, item in enumerate(items, 1):
+        for changes in range(n // 5 + 2):
+            for changed in combinations(range(n), changes):
+                words = ["other" if k in changed else word for k, word in enumerate(item.split())]
+                texts.append(f"before it {' '.join(words)} after it")
+                if not changes or n >= 7 and changes <= n // 5:
+                    want.add((len(texts), n))
+    tests = spark.createDataFrame(list(enumerate(items, 1)), "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(cases.documents(spark, texts), tests).collect()}
+    # Single words and pairs also occur by chance.
+    assert {(doc, item) for doc, item in got if item > 2} == {(doc, item) for doc, item in want if item > 2}
+    assert got >= want
+
+
 def test_license_notices_are_found(spark):
     rng = random.Random(2)
     texts = [f"{cases.sentence(rng, k)} {notice} {cases.sentence(rng, 7)}" for k, (_, notice) in enumerate(licenses.NOTICES)]
