@@ -85,12 +85,13 @@ def fit(sample: DataFrame, epochs: int = EPOCHS) -> np.ndarray:
     return np.frombuffer(rows[0][0], np.float32) if rows else np.zeros(1 << BITS, np.float32)
 
 
-def scorer(weights: np.ndarray, flag: float = 0.5):
+def scorer(weights: np.ndarray, flag: float = 0.5, threshold: float = 0.5):
     """A column function from a text to its toxicity and its offending sentences.
 
     ``score`` is the noisy-or over all sentences; ``sentences`` lists those whose
-    own probability is at least ``flag``, with byte position and text. A null or
-    empty text is one empty sentence.
+    own probability is at least ``flag``, with byte position and text. If the score is
+    at least ``threshold``, the highest sentences that reach it together are listed
+    too. A null or empty text is one empty sentence.
     """
 
     @F.pandas_udf(RESULT)
@@ -103,7 +104,12 @@ def scorer(weights: np.ndarray, flag: float = 0.5):
             scores[first:first + len(held)] = -np.expm1(clean)
             found += [[] for _ in held]
             stops = np.append(cuts[1:], cuts[-1])
-            for s in np.flatnonzero(p >= flag):
+            listed = p >= flag
+            for i in np.flatnonzero(-np.expm1(clean) >= threshold):
+                highest = bag[i] + np.argsort(-p[bag[i]:bag[i + 1]], kind="stable")
+                reached = -np.expm1(np.cumsum(np.log1p(-np.minimum(p[highest], 1 - 1e-12))))
+                listed[highest[:np.searchsorted(reached, threshold) + 1]] = True
+            for s in np.flatnonzero(listed):
                 i = np.searchsorted(bag, s, "right") - 1
                 base = cuts[bag[i]]
                 stop = stops[s] - base if s + 1 < bag[i + 1] else len(held[i])
@@ -120,7 +126,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
 
     Repeated rows and rows without an id each get their row.
     """
-    score = scorer(fit(labelled_sample(docs, labels, "toxic", max_rows=max_rows)))
+    score = scorer(fit(labelled_sample(docs, labels, "toxic", max_rows=max_rows)), threshold=threshold)
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score("text").alias("found"))
             .select("doc_id", "held_out", "found.score",
                     (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.sentences"))

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from fleetstream.llm import mixing, quality, toxicity
 from fleetstream.session import run_folder
 from pyspark.sql import functions as F
@@ -66,3 +67,11 @@ def test_balance_meets_two_sets_of_constraints(spark):
     for column, table in (("source", sources), ("lang", langs)):
         for row in out.groupBy(column).agg(F.sum("taken").alias("taken")).join(table, column).collect():
             assert abs(row.taken - row.target) < 1e-3
+
+
+def test_sentences_that_are_toxic_only_together_are_listed(spark):
+    weights = np.zeros(1 << toxicity.BITS, np.float32)
+    weights[toxicity.BIAS] = -toxicity.START - 0.4  # about 0.4 for a sentence without known words
+    docs = cases.documents(spark, ["One here. Two here. Three here.", "One here."])
+    rows = docs.select(toxicity.scorer(weights)("text").alias("found"), "doc_id").orderBy("doc_id").collect()
+    assert [[s.text for s in r.found.sentences] for r in rows] == [["One here.", "Two here."], []]
