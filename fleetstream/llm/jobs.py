@@ -6,20 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.llm import (decontamination, exact_dedup, licenses, mixing, page_text, quality, simhash, token_files,
-                             toxicity)
+from fleetstream.llm import (decontamination, exact_dedup, licenses, mixing, packing, page_text, quality, ranked_search,
+                             simhash, token_files, toxicity)
 from fleetstream.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The default tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,3 +69,13 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """License statements found in documents."""
     return licenses.find_licenses(table(spark, sf_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document stands in as few training sequences as possible."""
+    return packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
