@@ -32,7 +32,7 @@ MIN_COUNT = 5
 DOMINANCE = 5
 #: Letters of the words in one index, and distinct words that a task counts before it passes them on.
 INDEX_LETTERS = 1 << 20
-COUNTED_WORDS = 1_000_000
+COUNTED_WORDS = 300_000
 #: Bitset words (of 64 bits) that one step of a search works on.
 STEP_WORDS = 1 << 16
 
