@@ -68,6 +68,12 @@ def geohash_code(lng, lat, length: int = 8) -> Column:
     return _place_bits(x, lng_bits, 1 - odd).bitwiseOR(_place_bits(y, lat_bits, odd))
 
 
+def cell_place(lng, lat, length: int) -> tuple[Column, Column]:
+    """Column and row of the geohash cell of a point, counted from longitude -180 and latitude -90."""
+    lng_bits, lat_bits = (5 * length + 1) // 2, 5 * length // 2
+    return _grid(_col(lng), -180.0, 360.0, lng_bits), _grid(_col(lat), -90.0, 180.0, lat_bits)
+
+
 def code_to_cell(code: Column, length: int) -> Column:
     """Geohash bits -> base-32 text of ``length`` characters."""
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), length, "0")

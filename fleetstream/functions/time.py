@@ -7,6 +7,8 @@ zone, whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 DAY = "yyyyMMdd"
@@ -103,6 +105,16 @@ def elapsed(begin, end, unit_seconds: int = 60, absolute: bool = False) -> Colum
 
 def look_back_days(day: str, days: int) -> tuple[str, str]:
     """``[day - days, day]`` as a half-open ``(begin, end)`` of yyyyMMdd text: ``days + 1`` days."""
-    import datetime as _dt
-    d = _dt.datetime.strptime(day, "%Y%m%d").date()
-    return (d - _dt.timedelta(days=days)).strftime("%Y%m%d"), (d + _dt.timedelta(days=1)).strftime("%Y%m%d")
+    d = dt.datetime.strptime(day, "%Y%m%d").date()
+    return (d - dt.timedelta(days=days)).strftime("%Y%m%d"), (d + dt.timedelta(days=1)).strftime("%Y%m%d")
+
+
+def day_range(begin: str, end: str) -> tuple[str, str]:
+    """Days ``[begin, end)``, or just ``begin`` when equal; a reversed range is rejected."""
+    b = dt.datetime.strptime(begin, "%Y%m%d").date()
+    e = dt.datetime.strptime(end, "%Y%m%d").date()
+    if e < b:
+        raise ValueError(f"reversed day range {begin}..{end}")
+    if e == b:
+        e = b + dt.timedelta(days=1)
+    return b.strftime("%Y%m%d"), e.strftime("%Y%m%d")

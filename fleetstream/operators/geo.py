@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, functions as F
 
 from fleetstream.functions.geohash import geohash
+from fleetstream.sinks.files import stored
 
 # Service-area bounding boxes: (min longitude, max longitude, min latitude, max latitude).
 BOXES = {
@@ -129,7 +130,8 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     first = F.min(F.struct(*[F.col(o) for o in order], *[F.col(p).alias(f"__p_{p}") for p in payload]))
     places = (places.groupBy("plng", "plat").agg(first.alias("__f"))
               .select("plng", "plat", *[F.col(f"__f.__p_{p}").alias(p) for p in payload]))
-    index = broadcast_if_small(place_index(places, radius_m, payload))
+    # Stored, so that measuring the index and joining it do not both build it, nor each batch of a stream.
+    index = broadcast_if_small(stored(place_index(places, radius_m, payload), "place-index"))
     pts = points.withColumn("ix", cell_ix(F.col(lng), g)).withColumn("iy", cell_iy(F.col(lat), g))
     joined = pts.join(index, ["ix", "iy"], "left")
     x, y = F.col(lng), F.col(lat)

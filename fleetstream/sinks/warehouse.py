@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextlib.contextmanager
@@ -65,20 +65,21 @@ def replace_days(df: DataFrame, table: str, selected, day_col: str = "bdp_day")
     """Replace the day partitions that ``selected`` (a function of the day) accepts by the rows of ``df``.
 
     Selected days without rows lose their partition, so nothing of an earlier run stays.
+    ``df`` is evaluated once: a day whose files are still there afterwards had no rows.
     """
     spark = df.sparkSession
-    earlier = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    earlier = [day for day in earlier if selected(day)]
+    earlier = spark.table(table).inputFiles()
     insert_by_name(df, table, overwrite=True, cluster_by=[day_col])
-    for day in days_without_rows(df, day_col, earlier):
-        spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{day_col}` = '{day}')")
+    spark.catalog.refreshTable(table)
+    for day in days_left(earlier, spark.table(table).inputFiles(), day_col):
+        if selected(day):
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION (`{day_col}` = '{day}')")
 
 
-def days_without_rows(df: DataFrame, day_col: str, days: list[str]) -> set[str]:
-    """Those of ``days`` that ``df`` has no row of; costs nothing if ``days`` is empty."""
-    if not days:
-        return set()
-    return set(days) - {r[0] for r in df.where(F.col(day_col).isin(*days)).select(day_col).distinct().collect()}
+def days_left(earlier: list[str], now: list[str], day_col: str) -> set[str]:
+    """Days of the files that a write left in place, by the partition folder in their names; null days left out."""
+    days = {path.rsplit(f"/{day_col}=", 1)[1].split("/", 1)[0] for path in set(earlier) & set(now)}
+    return days - {"__HIVE_DEFAULT_PARTITION__"}
 
 
 def save_table(df: DataFrame, table: str, mode: str = "overwrite", fmt: str = "parquet") -> None:
