@@ -45,7 +45,7 @@ def seeds(frame: DataFrame, words: str, masks: tuple[str, ...], *keep: str) -> D
 
 def find_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text",
-                  similarity: float = SIMILARITY) -> DataFrame:
+                  similarity: float = SIMILARITY, inexact: int = INEXACT) -> DataFrame:
     """Documents that contain a passage of a test item: ``doc_id, item_id, overlap, word``.
 
     A passage counts if in ``WINDOW`` words of the item, in order, at least
@@ -53,9 +53,8 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     not matter. ``overlap`` is the best such share and ``word`` the document's word
     at which the item would begin (negative if its beginning is missing). Null and
     empty texts contain nothing. Items shorter than ``WINDOW`` are compared as a whole,
-    those of fewer than ``INEXACT`` words only for exact copies, be it a single word.
-    Where a longer item repeats itself, its first such passage stands for all. Rows
-    with the same id, or without one, count as one document.
+    those of fewer than ``inexact`` words only for exact copies, be it a single word.
+    Rows with the same id, or without one, count as one document.
     """
     items = materialise(tests.select(F.col(item_col).alias("item_id"), token_hashes(F.col(item_text_col)).alias("theirs"))
                         .distinct().withColumn("item", F.xxhash64("item_id", "theirs")), "test-items")
@@ -73,10 +72,12 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
         part = items.where(F.pmod("item", F.lit(passes)) == k)
         places = [seeds(part.where(F.least(F.size("theirs"), F.lit(WINDOW)).isin(held)), "theirs", masks, "item")
                   for masks, held in groups.items()]
-        # A short item has few places, so each is tried; a long one that repeats itself could have any number.
+        # Of a seed's places in an item, those with the same words around them find the same passages, so one stands for all.
+        around = F.xxhash64(F.least("at", F.lit(ahead)), F.slice("theirs", F.greatest(F.col("at") - ahead, F.lit(0)) + 1,
+                                                                 F.least("at", F.lit(ahead)) + WINDOW))
         known = (reduce(DataFrame.unionByName, places).where("seed is not null")
-                 .groupBy("item", "seed", F.when(F.size("theirs") < WINDOW, F.col("at"))).agg(F.min("at").alias("item_at"))
-                 .select("item", "seed", "item_at"))
+                 .groupBy("item", "seed", F.when(F.size("theirs") < WINDOW, F.col("at")).otherwise(around))
+                 .agg(F.min("at").alias("item_at")).select("item", "seed", "item_at"))
         found.append(placed.join(F.broadcast(known), "seed")
                      .select("doc_id", "item", "ours", (F.col("at") - F.col("item_at")).alias("word"),
                              (F.col("item_at") - F.col("item_at") % BLOCK).alias("block"))
@@ -90,11 +91,17 @@ def find_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id", tex
     return (pairs.select("doc_id", "item_id", "item", "word", "block", "at", F.coalesce(same.cast("int"), F.lit(0)).alias("same"),
                          F.least(F.lit(WINDOW), F.size("theirs")).alias("width"))
             .select("doc_id", "item_id", "word", "width", (F.sum("same").over(window) / F.col("width")).alias("overlap"))
-            .where(F.col("overlap") >= F.when(F.col("width") < INEXACT, 1.0).otherwise(similarity))
+            .where(F.col("overlap") >= F.when(F.col("width") < inexact, 1.0).otherwise(similarity))
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.min("word").alias("word")))
 
 
 def remove_overlaps(docs: DataFrame, tests: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a test passage. Rows without an id stay."""
-    leaks = materialise(find_overlaps(docs, tests).select("doc_id").distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text contains a test passage.
+
+    Every row is judged by its own text, whatever its id, which may be null or repeated. Rows with null and empty
+    texts stay.
+    """
+    digest = F.md5(F.coalesce("text", F.lit("")))
+    leaks = materialise(find_overlaps(docs.select(digest.alias("_digest"), "text"), tests, "_digest")
+                        .select(F.col("doc_id").alias("_digest")).distinct(), "leaks")
+    return docs.withColumn("_digest", digest).join(broadcast_if_small(leaks), "_digest", "left_anti").select(docs.columns)

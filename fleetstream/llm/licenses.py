@@ -138,8 +138,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     words where it stands as a whole; case and punctuation do not matter. ``word`` is
     where the first one begins, counted in words. Texts and notices without words,
     null ones too, match nothing. Where notices of several licenses match the same
-    words, the one that explains most of them counts. Rows with the same id count as one document; rows
-    without an id are not searched.
+    words, the one that explains most of them counts. Rows with the same id count as one document, and so do rows
+    without an id whose texts are equal.
     """
     templates = notices(docs.sparkSession) if templates is None else templates
     length = F.least(F.size("theirs"), F.lit(SHINGLE))
@@ -149,7 +149,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
     wanted = bands(known, "theirs", 1, "notice").groupBy("least", "notice").agg(F.min("at").alias("their_at"))
     whole = known.select("notice", F.coalesce(*[F.when(F.size("theirs") == n, run_hash("theirs", F.lit(0), n))
                                                 for n in range(1, SHINGLE)]).alias("run")).where("run is not null")
-    ours = docs.select(F.col(id_col).alias("doc_id"), token_hashes(F.col(text_col)).alias("ours")).where("doc_id is not null")
+    # Rows without an id are told apart by their texts.
+    key = F.struct(F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.md5(text_col)).alias("digest"))
+    ours = docs.select(key.alias("doc_id"), token_hashes(F.col(text_col)).alias("ours"))
     start = F.greatest(F.col("at") - F.col("their_at") - WINDOW, F.lit(0))
     near = (bands(ours, "ours", STEP, "doc_id").join(F.broadcast(wanted), "least")
             .select("doc_id", "notice", (start - start % WINDOW).alias("word")))
@@ -168,4 +170,5 @@ def find_licenses(docs: DataFrame, templates: DataFrame | None = None, id_col: s
                      (F.size("found") + F.col("length") - 1).alias("held"))
              .where(F.col("containment") >= contained).distinct())
     return (best(materialise(found, "license-matches"))
-            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word")))
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))
+            .withColumn("doc_id", F.col("doc_id.id")))

@@ -109,15 +109,15 @@ def whole_copies(rated: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+                text_col: str = "text", source_col: str = "source", keep: tuple = ()) -> DataFrame:
     """Copies of every document in a mix of its sources by ``weights``.
 
     Returns ``doc_id, source, size, source_size, target, rate, copies, taken`` for
     every row; ``taken`` is ``size * copies``. A null source is a source of its own,
     a null or empty text has size 0 and stays once. No document is taken more than
-    ``most`` times. Reruns give equal copies.
+    ``most`` times. Reruns give equal copies. Columns named by ``keep`` come along.
     """
-    sized = materialise(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+    sized = materialise(docs.select(*keep, F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                     word_count(F.col(text_col)).alias("size")), "mix-sizes")
     sizes = materialise(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
     targets = materialise(source_targets(sizes, weights, most), "mix-targets")
@@ -133,9 +133,11 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
 def take_copies(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as its copies, which may be not at all.
 
-    Rows without an id count in the mix but cannot be told apart, so they stay once.
+    Copies belong to rows, so repeated ids and rows without an id enter the mix like any others. Null and empty texts
+    stay once.
     """
-    copies = materialise(mix_sources(docs, weights, most).where("copies <> 1 and doc_id is not null")
-                         .select("doc_id", F.col("copies").alias("_copies")).distinct(), "mix-copies")
-    return (docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    copies = materialise(mix_sources(rows, weights, most, keep=("_row",)).where("copies <> 1")
+                         .select("_row", F.col("copies").alias("_copies")), "mix-copies")
+    return (rows.join(copies, "_row", "left").withColumn("_copy", F.explode(F.array_repeat(
         F.lit(0), F.coalesce("_copies", F.lit(1))))).select(docs.columns))

@@ -30,10 +30,15 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 ENDS |= {tag: (ROWS, {"table"}) for tag in ROWS}
 #: Tags that may stand in a head; any other one, or text, ends it.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+ABSENT = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+NUMBER = re.compile(r"\s*[+-]?[0-9]{1,9}", re.A)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: Cells wider than this do not widen their column.
 WIDEST = 60
+#: Columns that a cell can take up, and the indentation at which deeper lists stop moving in.
+MOST_COLUMNS = 100
+DEEPEST = 80
 
 
 class Lines:
@@ -73,12 +78,18 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.out = Lines()
         self.open: list[str] = []
+        self.places: dict[str, list[int]] = {}
         self.undo: list[tuple] = []
-        self.hidden = self.pre = 0
+        self.absent = self.pre = 0
+        self.unseen = False
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
         self.kept: list[str] = []
 
+    @property
+    def hidden(self) -> bool:
+        return self.unseen or self.absent > 0
+
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i)
 
@@ -97,18 +108,22 @@ class Page(HTMLParser):
             self.out.breaks, self.out.space = min(2, self.out.breaks + 1), False
         if tag in VOID:
             return
-        hides = tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or ""))
+        style = given.get("style") or ""
+        hides = tag in HIDDEN and not (tag == "dialog" and "open" in given) or "hidden" in given or bool(ABSENT.search(style))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(tag)
-        self.undo.append((hides, self.out, self.out.indent))
-        self.hidden += hides
+        self.undo.append((hides, self.unseen, self.out, self.out.indent, number_in(given.get("colspan"), 1)))
+        self.absent += hides
+        if shown := VISIBILITY.search(style):
+            self.unseen = shown[1].lower() != "visible"
         self.pre += tag == "pre"
         if tag in ("ul", "ol"):
-            start = given.get("start") or ""
-            self.lists.append((int(start) if start.isdecimal() else 1) if tag == "ol" else None)
+            self.lists.append(number_in(given.get("start"), 1) if tag == "ol" else None)
         elif tag == "li":
             number = self.lists[-1] if self.lists else None
             self.out.marker = "- " if number is None else f"{number}. "
-            self.out.indent += " " * len(self.out.marker)
+            if len(self.out.indent) < DEEPEST:
+                self.out.indent += " " * len(self.out.marker)
             if number is not None:
                 self.lists[-1] = number + 1
         elif tag == "table":
@@ -123,13 +138,13 @@ class Page(HTMLParser):
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags`` and all in it, unless one of ``within`` is nearer."""
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k] in tags:
-                while len(self.open) > k:
-                    self.close_last()
-                return
-            if self.open[k] in within or not tags:
-                return
+        def innermost(names: set[str]) -> int:
+            return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
+
+        found = innermost(tags)
+        if found >= 0 and found >= innermost(within):
+            while len(self.open) > found:
+                self.close_last()
 
     def put_kept(self) -> None:
         """Write the preformatted text read so far; called where a line ends, so that inline tags leave its spaces alone."""
@@ -140,20 +155,23 @@ class Page(HTMLParser):
                 self.out.put(line.rstrip())
 
     def close_last(self) -> None:
-        tag, (hides, out, indent) = self.open.pop(), self.undo.pop()
+        tag, (hides, unseen, out, indent, columns) = self.open.pop(), self.undo.pop()
+        self.places[tag].pop()
         if tag in BREAKS or tag in CELLS:
             self.put_kept()
         if tag in CELLS and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            self.tables[-1][-1].append("" if self.hidden else self.out.text())
+            self.tables[-1][-1].append("" if self.absent else self.out.text())
+            self.tables[-1][-1] += [""] * (min(columns, MOST_COLUMNS) - 1)
         self.out = out
         self.out.indent = indent
         if tag == "table":
             for line in aligned(self.tables.pop()):
                 self.out.put(line)
                 self.out.breaks = 1
-        self.hidden -= hides
+        self.absent -= hides
+        self.unseen = unseen
         self.pre -= tag == "pre"
         if tag in ("ul", "ol"):
             self.lists.pop()
@@ -172,6 +190,12 @@ class Page(HTMLParser):
         self.kept.append(data)
 
 
+def number_in(text: str | None, default: int) -> int:
+    """The whole number that an attribute begins with; ``default`` if there is none or it is too large."""
+    found = NUMBER.match(text or "")
+    return int(found[0]) if found and not (text or "")[found.end():found.end() + 1].isdecimal() else default
+
+
 def aligned(rows: list[list[str]]) -> list[str]:
     """Lines of a table whose columns begin at the same position."""
     split = [[cell.split("\n") for cell in row] for row in rows if any(row)]

@@ -168,7 +168,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, bits: int = BITS, id_
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE, bits: int = BITS) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each component; rows without an id stay."""
-    dropped = materialise(near_duplicates(docs, words, bits).where("doc_id <> component_id").select("doc_id").distinct(),
-                          "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document, that of the smallest id, of each component; rows without an id stay.
+
+    Of several rows with that id the first in the order of their columns stays.
+    """
+    found = materialise(near_duplicates(docs, words, bits), "near-duplicates")
+    dropped = materialise(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = materialise(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                           "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    first = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first)
