@@ -20,6 +20,7 @@ STATEMENTS = (
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("BSD", "under the BSD License"),
+    ("BSD", "under the terms of the BSD License"),
     ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
                 "software and accompanying documentation covered by this license"),
     ("CC0-1.0", "CC0 1.0 Universal"),
@@ -28,6 +29,9 @@ STATEMENTS = (
             "hereby granted"),
     ("ISC", "under the ISC License"),
     ("MIT", "under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "MIT License Copyright (c)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("Public-domain", "released into the public domain"),
@@ -69,15 +73,33 @@ COMMONS = {"BY": ("Attribution",), "BY-SA": ("Attribution-ShareAlike", "Attribut
            "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"),
            "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs")}
 COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+#: Identifiers in source files that are not built from a name and version above: license, identifier.
+IDENTIFIERS = (("0BSD", "0BSD"), ("BSD", "BSD-2-Clause"), ("BSD", "BSD-3-Clause"), ("CC0-1.0", "CC0-1.0"), ("ISC", "ISC"),
+               ("MIT", "MIT"), ("Unlicense", "Unlicense"), ("WTFPL", "WTFPL"), ("Zlib", "Zlib"))
+IDENTIFIED = "SPDX-License-Identifier: {}"
+
+
+def gnu_name(name: str, version: str) -> str:
+    return f"{name}-{version}{'' if '.' in version else '.0'}" if version else name
+
+
 NOTICES = (
     *STATEMENTS,
+    *((name, IDENTIFIED.format(identifier)) for name, identifier in IDENTIFIERS),
+    *((name, IDENTIFIED.format(name)) for name in sorted({f"{name}-{version}" for name, _, versions in TITLES for version in versions})),
+    *((name, IDENTIFIED.format(name + ending)) for name in sorted({gnu_name(name, version) for name, _, versions in GNU
+                                                                   for version in versions if version})
+      for ending in ("", "-only", "-or-later")),
+    *((gnu_name(name, version), form.format(name, version)) for name, version in sorted(
+        {(name, version) for name, _, versions in GNU for version in versions if version})
+      for form in ("under the {}v{}", "under the {} v{}", "under the {} version {}")),
     *((f"{name}-{version}", form.format(title, version)) for name, title, versions in TITLES for version in versions
       for form in CITED),
-    *((f"{name}-{version}{'' if '.' in version else '.0'}" if version else name, form.format(title, version))
+    *((gnu_name(name, version), form.format(title, version))
       for name, title, versions in GNU for version in versions
-      for form in (GNU_CITED if version else ("licensed under the {}", GNU_HEADER))),
+      for form in (GNU_CITED if version else ("under the {}", GNU_HEADER))),
     *((f"CC-{terms}-{version}", form.format(version)) for terms, titles in COMMONS.items() for version in COMMONS_VERSIONS
-      for form in (f"CC {terms} {{}}", f"creativecommons.org/licenses/{terms}/{{}}", *(f"Creative Commons {t} {{}}" for t in titles))),
+      for form in (f"CC {terms} {{}}", f"SPDX-License-Identifier: CC-{terms}-{{}}", f"creativecommons.org/licenses/{terms}/{{}}", *(f"Creative Commons {t} {{}}" for t in titles))),
 )
 SHINGLE = 5
 CONTAINED = 0.8

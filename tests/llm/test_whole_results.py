@@ -84,3 +84,13 @@ def test_what_can_be_seen():
     hidden = "<div style='visibility: hidden'>no <span style='visibility:visible'>yes <i>too</i></span> no</div> end"
     assert render(hidden).split() == ["yes", "too", "end"]
     assert render("<div style='display:none'>no <b style='visibility:visible'>no</b></div>yes") == "yes"
+
+
+def test_common_forms_of_notices(spark):
+    texts = {"SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+             "Released under the GPLv3": "GPL-3.0", "licensed under the terms of the MIT license": "MIT",
+             "MIT License\n\nCopyright (c) 2020 somebody": "MIT", "distributed under the GNU General Public License": "GPL",
+             "# SPDX-License-Identifier: LGPL-2.1-only\nimport x": "LGPL-2.1", "You need a license to drive in general, says the public": None,
+             "The identifier of the license is unknown; many like the GPL or the terms of other licenses": None}
+    found = licenses.find_licenses(documents(spark, list(texts))).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(k, name) for k, name in enumerate(texts.values(), 1) if name}
