@@ -1,31 +1,33 @@
 """Near-duplicate documents by SimHash fingerprints and vantage-point trees.
 
-Distances between 64-bit fingerprints of unrelated texts crowd round 32, where
-the triangle inequality excludes almost nothing. So the trees stand on quarters
-of the fingerprint: two fingerprints that differ in at most 4 bits differ in at
-most 1 bit of one quarter. In each quarter a tree of balls round vantage points
-deals the fingerprints out to leaves. A fingerprint just outside a ball joins the
-ball's leaves too, so every close pair meets in a leaf, where all 64 bits decide.
+A fingerprint is cut into six blocks. Two fingerprints that differ in at most 4 bits
+agree in at least two whole blocks, so they meet in one of 15 groupings, each by the
+value of one pair of blocks (about 21 bits). Groups stay small as a corpus grows: at
+100 million fingerprints each is compared with some 700 others. A group that is large
+all the same, because many texts are alike, is cut by a vantage-point tree: balls round
+chosen fingerprints deal its members out to leaves, and a member just outside a ball
+joins the ball's leaves too, so every close pair meets in a leaf.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from fleetstream.llm.common import materialise
+from fleetstream.llm.common import broadcast_if_small, materialise
 from fleetstream.llm.components import smallest_reachable
 
 SHINGLE = 4
 BITS = 4
-QUARTERS = 4
-#: Fingerprints that the trees are fitted on; every fingerprint is then dealt out by them.
-SAMPLE = 20_000
-LEAF = 4096
+#: Fingerprints that one task compares, on average.
+SHARD = 20_000
+#: Members above which a group is cut by a tree.
+LEAF = 512
 
 
 def simhash(text: str | None, words: int = SHINGLE) -> int:
@@ -55,37 +57,44 @@ def fingerprint(text: Column, words: int = SHINGLE) -> Column:
     return of(text)
 
 
-def plant(sample: np.ndarray, total: int, radius: int, leaf: int = LEAF) -> tuple[np.ndarray, np.ndarray]:
-    """A vantage-point tree over 16-bit values, as a table from value to leaves.
+def block_pairs(bits: int) -> list[int]:
+    """Masks of two blocks each; fingerprints that differ in ``bits`` or fewer bits agree under one of them."""
+    edges = [64 * k // (bits + 2) for k in range(bits + 3)]
+    return [a | b for a, b in combinations([(1 << high) - (1 << low) for low, high in pairwise(edges)], 2)]
 
-    ``sample`` stands for ``total`` values. A node is cut by the ball that leaves
-    the fewest pairs to compare, until a leaf holds about ``leaf`` values or no ball
-    helps. Returns where each value's leaves begin, and the leaves.
+
+def leaves(prints: np.ndarray, radius: int, leaf: int = LEAF) -> Iterator[np.ndarray]:
+    """Positions in each leaf of a vantage-point tree; two fingerprints within ``radius`` bits share a leaf.
+
+    A node is cut by the ball that leaves the fewest pairs to compare, until it holds
+    at most ``leaf`` members or no ball saves a tenth of them.
     """
     rng = np.random.default_rng(0)
-    members, leaves = [], 0
-    open_nodes = [(np.arange(1 << 16, dtype=np.uint16), sample.astype(np.uint16))]
-    while open_nodes:
-        space, own = open_nodes.pop()
-        best = (0.9 * len(own) ** 2, None, 0)
-        if len(own) * total > leaf * len(sample) and len(own) >= 16:
-            for point in rng.choice(own, 12):
-                counts = np.cumsum(np.bincount(np.bitwise_count(own ^ point), minlength=18 + radius))
-                for edge in range(16):
-                    pairs = counts[edge + radius] ** 2 + (len(own) - counts[edge]) ** 2
-                    if pairs < best[0]:
-                        best = (pairs, point, edge)
-        if best[1] is None:
-            members.append((space, np.full(len(space), leaves)))
-            leaves += 1
+    edges = np.arange(64)
+    nodes = [np.arange(len(prints))]
+    while nodes:
+        own = nodes.pop()
+        fewest, cut = 0.9 * len(own) ** 2, None
+        for point in rng.choice(prints[own], 12) if len(own) > leaf else ():
+            within = np.cumsum(np.bincount(np.bitwise_count(prints[own] ^ point), minlength=65 + radius))
+            pairs = within[edges + radius] ** 2 + (len(own) - within[edges]) ** 2
+            if pairs.min() < fewest:
+                fewest, cut = pairs.min(), (point, pairs.argmin())
+        if cut is None:
+            yield own
             continue
-        _, point, edge = best
-        far, near = np.bitwise_count(space ^ point), np.bitwise_count(own ^ point)
-        open_nodes.append((space[far <= edge + radius], own[near <= edge + radius]))
-        open_nodes.append((space[far > edge], own[near > edge]))
-    values, numbers = (np.concatenate(x) for x in zip(*members))
-    order = np.argsort(values, kind="stable")
-    return np.searchsorted(values[order], np.arange((1 << 16) + 1)), numbers[order].astype(np.int32)
+        far = np.bitwise_count(prints[own] ^ cut[0])
+        nodes += [own[far <= cut[1] + radius], own[far > cut[1]]]
+
+
+def with_partner(prints: np.ndarray, ends: np.ndarray, bits: int) -> np.ndarray:
+    """Which fingerprints have a close one in their run; ``ends`` holds the end of each one's run."""
+    close, at, step = np.zeros(len(prints), bool), np.arange(len(prints)), 1
+    while len(at := at[at + step < ends[at]]):
+        hit = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= bits]
+        close[hit] = close[hit + step] = True
+        step += 1
+    return close
 
 
 def close_links(prints: np.ndarray, ids: np.ndarray, bits: int) -> tuple[list, list]:
@@ -107,43 +116,54 @@ def close_links(prints: np.ndarray, ids: np.ndarray, bits: int) -> tuple[list, l
     return one, other
 
 
-def link_fingerprints(prints: DataFrame, bits: int = BITS) -> DataFrame:
+def group_links(prints: np.ndarray, ids: np.ndarray, mask: int, bits: int, leaf: int = LEAF) -> tuple[list, list]:
+    """``close_links`` of every group of fingerprints that agree under ``mask``."""
+    keys = prints & np.uint64(mask)
+    order = np.argsort(keys, kind="stable")
+    prints, ids, keys = prints[order], ids[order], keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    ends = np.repeat(np.where(sizes > leaf, 0, starts + sizes), sizes)
+    left = np.flatnonzero(with_partner(prints, ends, bits))
+    groups = np.split(left, np.flatnonzero(keys[left[1:]] != keys[left[:-1]]) + 1) if len(left) else []
+    for start, size in zip(starts[sizes > leaf], sizes[sizes > leaf]):
+        groups.extend(start + members for members in leaves(prints[start:start + size], bits, leaf))
+    one, other = [], []
+    for members in groups:
+        a, b = close_links(prints[members], ids[members], bits)
+        one += a
+        other += b
+    return one, other
+
+
+def link_fingerprints(prints: DataFrame, bits: int = BITS, shard: int = SHARD, leaf: int = LEAF) -> DataFrame:
     """Links ``a, b`` between the ids of distinct fingerprints (``id, print``) at ``bits`` or fewer bits.
 
-    Every pair within reach is joined by a chain of links. A leaf with more
-    members than one task should compare is cut into chunks, and each pair of chunks
-    is a task of its own.
+    Every pair within reach is joined by a chain of links. For each pair of blocks the
+    groups are dealt to shards of about ``shard`` fingerprints. A shard that a large
+    group makes much larger is cut into chunks, and each pair of chunks is a task of its own.
     """
-    radius = bits // QUARTERS
-    total = prints.count()
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64("print")).limit(SAMPLE).select("print").collect()], np.int64)
-    trees = [plant((sample.view(np.uint64) >> np.uint64(16 * q)) & np.uint64(0xFFFF), total, radius)
-             for q in range(QUARTERS)] if total else []
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            own = pdf["print"].to_numpy(np.int64).view(np.uint64)
-            base = 0
-            for q, (starts, leaves) in enumerate(trees):
-                value = ((own >> np.uint64(16 * q)) & np.uint64(0xFFFF)).astype(np.int64)
-                copies = starts[value + 1] - starts[value]
-                row = np.repeat(np.arange(len(own)), copies)
-                at = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies) + starts[value[row]]
-                yield pd.DataFrame({"leaf": leaves[at] + base, "id": pdf["id"].to_numpy()[row], "print": own[row].view(np.int64)})
-                base += int(leaves.max()) + 1
+    masks = block_pairs(bits)
+    shards = prints.count() // shard + 1
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b = close_links(pdf["print"].to_numpy(np.int64).view(np.uint64), pdf["id"].to_numpy(np.int64), bits)
+        a, b = group_links(pdf["print"].to_numpy(np.int64).view(np.uint64), pdf["id"].to_numpy(np.int64),
+                           masks[pdf["shard"].iloc[0] % len(masks)], bits, leaf)
         return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
 
-    dealt = prints.select("id", "print").mapInPandas(deal, "leaf int, id bigint, print bigint")
-    chunks = dealt.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * LEAF)).cast("int").alias("chunks")).where("chunks > 1")
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    places = F.array(*[F.pmod(F.xxhash64(F.col("print").bitwiseAND(F.lit(m).cast("bigint"))), F.lit(shards)) * len(masks) + k
+                       for k, m in enumerate(signed)])
+    dealt = prints.select("id", "print", F.explode(places).alias("shard"))
+    chunks = (dealt.groupBy("shard").agg(F.ceil(F.count("*") / (2 * shard)).cast("int").alias("chunks"))
+              .where("chunks > 1"))
     own = F.pmod(F.xxhash64("print"), F.col("chunks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: k != own)
     pairs = F.when(F.col("chunks").isNull(), F.array(F.lit(""))).otherwise(
         F.transform(others, lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
-    return (dealt.join(F.broadcast(chunks), "leaf", "left").select("leaf", "id", "print", F.explode(pairs).alias("part"))
-            .groupBy("leaf", "part").applyInPandas(link, "a bigint, b bigint"))
+    return (dealt.join(broadcast_if_small(materialise(chunks, "large-shards")), "shard", "left")
+            .select("shard", "id", "print", F.explode(pairs).alias("part"))
+            .groupBy("shard", "part").applyInPandas(link, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE, bits: int = BITS, id_col: str = "doc_id",

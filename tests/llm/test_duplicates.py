@@ -53,16 +53,37 @@ def test_trees_lose_no_close_pair(spark):
             prints[2000 + k] = prints[k % 400] ^ np.uint64(1 << int(bit)) if k % 3 else prints[2000 + k] ^ np.uint64(1 << int(bit))
     prints = np.unique(prints)
     close = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints[None]) <= 4, 1))
-    before, simhash.LEAF = simhash.LEAF, 64
-    try:
-        frame = spark.createDataFrame([(int(k), int(p)) for k, p in enumerate(prints.view(np.int64))], "id bigint, print bigint")
-        got = {r.id: r.component for r in smallest_reachable(simhash.link_fingerprints(frame)).collect()}
-    finally:
-        simhash.LEAF = before
+    frame = spark.createDataFrame([(int(k), int(p)) for k, p in enumerate(prints.view(np.int64))], "id bigint, print bigint")
+    got = {r.id: r.component for r in smallest_reachable(simhash.link_fingerprints(frame, shard=500, leaf=8)).collect()}
     want = plain_components([tuple(map(int, x)) for x in close], sorted(set(map(int, close.ravel()))))
     assert got == want and len(want) > 300
 
 
+def test_one_large_group_is_cut_and_loses_no_close_pair(spark):
+    """All fingerprints agree in two blocks, so one group holds them all and fills several chunks."""
+    rng = np.random.default_rng(4)
+    prints = np.full(3000, 0x5A5A5A5A5A5A5A5A, np.uint64)
+    for k in range(3000):
+        for bit in rng.integers(22, 64, rng.integers(0, 14)):
+            prints[k] ^= np.uint64(1 << int(bit))
+    prints = np.unique(prints)
+    close = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints[None]) <= 4, 1))
+    assert sum(len(x) for x in simhash.leaves(prints, 1, 64)) > len(prints)
+    frame = spark.createDataFrame([(int(k), int(p)) for k, p in enumerate(prints.view(np.int64))], "id bigint, print bigint")
+    got = {r.id: r.component for r in smallest_reachable(simhash.link_fingerprints(frame, shard=500, leaf=64)).collect()}
+    assert got == plain_components([tuple(map(int, x)) for x in close], sorted(set(map(int, close.ravel()))))
+
+
+def test_groups_stay_small_in_a_large_corpus():
+    """Of 100 million random fingerprints, each is compared with fewer than 10,000 others."""
+    compared = sum(100_000_000 / 2 ** mask.bit_count() for mask in simhash.block_pairs(4))
+    assert compared < 10_000
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        flipped = sum(1 << int(b) for b in rng.choice(64, 4, replace=False))
+        assert any(not flipped & mask for mask in simhash.block_pairs(4))
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(1, 200)] + [(300, 301), (5, 5)]
     got = {r.id: r.component for r in smallest_reachable(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
