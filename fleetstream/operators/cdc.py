@@ -9,7 +9,7 @@ per-key aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fleetstream.functions.time import parse_instant
 
@@ -41,7 +41,7 @@ def _json_value(c: Column, zone: str) -> Column:
 
 
 def normalize_changes(events: DataFrame, table_regex: str | None = None, registry: DataFrame | None = None,
-                      zone: str = "UTC") -> DataFrame:
+                      zone: str = "UTC", images: bool = False) -> DataFrame:
     """One row per changed row: ``row_key, db_table, log_opt, id, log_file, log_offset, row_index, datas``.
 
     The image is the after image for inserts and updates and the before image for
@@ -50,7 +50,8 @@ def normalize_changes(events: DataFrame, table_regex: str | None = None, registr
     (``db_table, pid``), the comma-separated columns named by ``pid``. Rows without
     a key column are set aside (dropped). ``datas`` is a JSON object of the image:
     null columns are JSON null, datetimes are epoch ms (omitted when empty), other
-    values are strings; it also carries ``log_opt``, ``db_table`` and ``id``.
+    values are strings; it also carries ``log_opt``, ``db_table`` and ``id``. With
+    ``images``, digests of both images follow as ``before`` and ``after``.
     """
     e = row_entries(events, table_regex).withColumn(
         "db_table", F.concat_ws(".", "schema_name", "table_name"))
@@ -86,16 +87,53 @@ def normalize_changes(events: DataFrame, table_regex: str | None = None, registr
     out = rows.select(
         F.concat(F.col("db_table"), F.lit("_"), F.col("id")).alias("row_key"), "db_table", "log_opt", "id",
         "log_file", "log_offset", F.col("row_index").cast("int").alias("row_index"),
-        F.to_json(F.map_from_entries(entries)).alias("datas"))
+        F.to_json(F.map_from_entries(entries)).alias("datas"),
+        *([_image_digest("r.before").alias("before"), _image_digest("r.after").alias("after")] if images else []))
     return out
 
 
+def _image_digest(image: str) -> Column:
+    """Digest of a row image: equal for the same columns and values in any order; null for no image."""
+    def cell(c):
+        null = F.coalesce(c.getField("is_null"), F.lit(False))
+        return F.struct(c.getField("name").alias("name"), null.alias("none"), F.when(~null, c.getField("value")).alias("value"))
+    return F.sha2(F.to_json(F.array_sort(F.transform(image, cell))), 256)
+
+
 def upsert_feed(normalized: DataFrame) -> DataFrame:
     """Inserts and updates only, every version kept, as ``(tableName, id, position, datas)``."""
     return normalized.where(F.col("log_opt").isin(*UPSERT_EVENTS)).select(
         F.col("db_table").alias("tableName"), "id", "log_file", "log_offset", "row_index", "datas")
 
 
+def row_history(changes: DataFrame) -> DataFrame:
+    """Every version of every source row with the part of the log over which it held.
+
+    ``changes`` are normalized changes with ``images``. ``to_*`` is the position of the
+    next change of the same row, null while the version still holds. ``unbroken`` tells
+    whether the change fits the one before it: an insert follows a delete, and an
+    update's before image equals what the previous change left; null for a row's first change.
+
+    Neighbours are sought within each log file first, then among the first and last
+    changes of the files, so a row that changes constantly fills no single task.
+    """
+    row = ["db_table", "id"]
+    here = F.struct(*POSITION, "log_opt", "after")
+    inside = Window.partitionBy(*row, "log_file").orderBy("log_offset", "row_index")
+    near = changes.withColumn("prev", F.lag(here).over(inside)).withColumn("next", F.lead(here).over(inside))
+    edge = F.col("prev").isNull() | F.col("next").isNull()
+    across = Window.partitionBy(*row, F.when(~edge, F.col("log_file"))).orderBy(*POSITION)
+    near = (near.withColumn("prev_edge", F.lag(here).over(across)).withColumn("next_edge", F.lead(here).over(across))
+            .withColumn("prev", F.coalesce("prev", "prev_edge")).withColumn("next", F.coalesce("next", "next_edge")))
+    deleted = F.col("prev.log_opt") == "DELETE"
+    fits = F.when(F.col("log_opt") == "INSERT", deleted).otherwise(
+        ~deleted & F.coalesce(F.col("prev.after") == F.col("before"), F.lit(False)))
+    return near.where(F.col("log_opt").isin(*UPSERT_EVENTS)).select(
+        *row, *[F.col(c).alias(f"from_{short}") for c, short in zip(POSITION, ("file", "offset", "index"))],
+        *[F.col(f"next.{c}").alias(f"to_{short}") for c, short in zip(POSITION, ("file", "offset", "index"))],
+        "datas", F.when(F.col("prev").isNotNull(), fits).alias("unbroken"))
+
+
 def latest_per_key(normalized: DataFrame) -> DataFrame:
     """The last change per ``row_key`` by log position; a final delete stays as a row.
 

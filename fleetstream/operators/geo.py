@@ -70,6 +70,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 # Nearest place within a radius
 # ---------------------------------------------------------------------------
 
+CELL = ["ix", "iy", "fx", "fy"]
+# Candidate places above which a cell is cut into four, and how often that is done at most.
+FULL_CELL = 256
+MAX_LEVEL = 12
+
+
 def grid_size_deg(radius_m: float) -> float:
     """Cell width in degrees: at least one radius of latitude, and a whole number of cells round the globe."""
     return 360.0 / max(1, math.floor(360.0 * METRES_PER_DEGREE / radius_m))
@@ -86,12 +92,12 @@ def cell_iy(lat: Column, g: float) -> Column:
     return F.floor((lat + F.lit(90.0)) / F.lit(g)).cast("long")
 
 
-def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
-    """Grid cells -> candidate places, exact for lookups within ``radius_m``.
+def place_cells(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
+    """Grid cells ``ix, iy`` with one candidate place ``p`` each, exact for lookups within ``radius_m``.
 
     Every place is copied into each grid cell that its radius-box touches, so a
     point only looks in its own cell: any place within the radius of the point is
-    in that cell's candidate list. The box widens in longitude with latitude.
+    among that cell's candidates. The box widens in longitude with latitude.
     Input needs ``plng, plat`` and the ``payload`` columns.
     """
     g = grid_size_deg(radius_m)
@@ -104,16 +110,68 @@ def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataF
     iy1 = F.floor((F.col("plat") + F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
     n = round(360.0 / g)
     cand = F.struct(F.col("plng"), F.col("plat"), *[F.col(c) for c in payload]).alias("p")
-    cells = (places
-             .withColumn("ix", F.explode(F.sequence(ix0, ix1)))
-             .withColumn("iy", F.explode(F.sequence(iy0, iy1)))
-             .select(F.pmod("ix", F.lit(n)).alias("ix"), "iy", cand))
-    return cells.groupBy("ix", "iy").agg(F.collect_list("p").alias("cands"))
+    return (places
+            .withColumn("ix", F.explode(F.sequence(ix0, ix1)))
+            .withColumn("iy", F.explode(F.sequence(iy0, iy1)))
+            .select(F.pmod("ix", F.lit(n)).alias("ix"), "iy", cand))
+
+
+def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
+    """``place_cells`` with all candidates of a cell in one array ``cands``."""
+    return place_cells(places, radius_m, payload).groupBy("ix", "iy").agg(F.collect_list("p").alias("cands"))
+
+
+def _within_cell(at: Column, g: float, level: int) -> Column:
+    """Which of the ``2 ** level`` equal parts of its grid cell a place in degrees from the grid's edge falls into."""
+    cells = at / F.lit(g)
+    return F.floor((cells - F.floor(cells)) * F.lit(float(2 ** level))).cast("long")
+
+
+def _finer_cells(cells: DataFrame, g: float, level: int, radius_m: float) -> DataFrame:
+    """Cut each cell in four; each quarter keeps the places that can be nearest to one of its points.
+
+    A place stays out if it is farther from the quarter's centre than the nearest
+    place there by more than the quarter's diagonal: it loses at every point.
+    """
+    width = g / 2 ** level
+    quarters = F.array(*[F.struct((F.col("fx") * 2 + i).alias("fx"), (F.col("fy") * 2 + j).alias("fy"))
+                         for i in (0, 1) for j in (0, 1)])
+    lng = F.col("ix") * g - 180.0 + (F.col("fx") + 0.5) * width
+    lat = F.col("iy") * g - 90.0 + (F.col("fy") + 0.5) * width
+    parts = (cells.select("ix", "iy", F.explode(quarters).alias("q"), "p").select("ix", "iy", "q.fx", "q.fy", "p")
+             .withColumn("d", haversine_m(lng, lat, F.col("p.plng"), F.col("p.plat"))))
+    diagonal = 1.01 * math.sqrt(2) * width * METRES_PER_DEGREE
+    nearest = stored(parts.groupBy(*CELL).agg(F.min("d").alias("nearest")), "nearest-in-cell")
+    return (parts.join(broadcast_if_small(nearest), CELL)
+            .where(F.col("d") <= F.least(F.col("nearest") + diagonal, F.lit(radius_m + diagonal / 2))).select(*CELL, "p"))
+
+
+def place_levels(places: DataFrame, radius_m: float, payload: list[str], full: int = FULL_CELL) -> list[tuple[int, DataFrame]]:
+    """Candidate places per grid cell as ``(level, index)``; a cell of level n is a grid cell halved n times each way.
+
+    A cell with more than ``full`` candidates is cut into finer ones instead, so that a point
+    is compared with a bounded number of places however many stand close together.
+    Every point lies in one cell of one level at most.
+    """
+    g = grid_size_deg(radius_m)
+    none = F.lit(0).cast("long")
+    cells = stored(place_cells(places, radius_m, payload).select("ix", "iy", none.alias("fx"), none.alias("fy"), "p"),
+                   "place-cells")
+    levels = []
+    for level in range(MAX_LEVEL + 1):
+        crowded = stored(cells.groupBy(*CELL).count().where(F.col("count") > full).select(*CELL), "full-cells")
+        last = level == MAX_LEVEL or crowded.isEmpty()
+        ready = cells if last else cells.join(broadcast_if_small(crowded), CELL, "left_anti")
+        levels.append((level, stored(ready.groupBy(*CELL).agg(F.collect_list("p").alias("cands")), "place-index")))
+        if last:
+            return levels
+        cells = stored(_finer_cells(cells.join(broadcast_if_small(crowded), CELL, "left_semi"), g, level + 1, radius_m),
+                       "place-cells")
 
 
 def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
                   payload: list[str] | None = None, lng: str = "lng", lat: str = "lat",
-                  order: list[str] | None = None, prefix: str = "place_") -> DataFrame:
+                  order: list[str] | None = None, prefix: str = "place_", full: int = FULL_CELL) -> DataFrame:
     """Add the nearest place within ``radius_m`` to every point (nulls when none; rows stay).
 
     ``places`` needs ``plng, plat`` (doubles) and the ``payload`` columns. Ties on
@@ -130,24 +188,26 @@ def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,
     first = F.min(F.struct(*[F.col(o) for o in order], *[F.col(p).alias(f"__p_{p}") for p in payload]))
     places = (places.groupBy("plng", "plat").agg(first.alias("__f"))
               .select("plng", "plat", *[F.col(f"__f.__p_{p}").alias(p) for p in payload]))
-    # Stored, so that measuring the index and joining it do not both build it, nor each batch of a stream.
-    index = broadcast_if_small(stored(place_index(places, radius_m, payload), "place-index"))
-    pts = points.withColumn("ix", cell_ix(F.col(lng), g)).withColumn("iy", cell_iy(F.col(lat), g))
-    joined = pts.join(index, ["ix", "iy"], "left")
     x, y = F.col(lng), F.col(lat)
+    joined = points.withColumn("ix", cell_ix(x, g)).withColumn("iy", cell_iy(y, g))
+    found = []
+    for level, index in place_levels(places, radius_m, payload, full):
+        joined = (joined.withColumn("fx", _within_cell(x + 180.0, g, level)).withColumn("fy", _within_cell(y + 90.0, g, level))
+                  .join(broadcast_if_small(index.withColumnRenamed("cands", f"cands{level}")), CELL, "left"))
+        found.append(f"cands{level}")
 
     def scored(c):
         d = haversine_m(x, y, c.getField("plng"), c.getField("plat"))
         return F.struct(d.alias("d"), *[c.getField(o).alias(f"o_{o}") for o in order],
                         c.getField("plng").alias("o_plng"), c.getField("plat").alias("o_plat"),
                         *[c.getField(p).alias(f"v_{p}") for p in payload])
-    within = F.filter(F.transform(F.coalesce("cands", F.array()), scored),
+    within = F.filter(F.transform(F.coalesce(*found, F.array()), scored),
                       lambda s: s.getField("d") <= F.lit(radius_m))
     best = F.array_min(within)
     out = joined.withColumn("__best", F.when(x.isNotNull() & y.isNotNull(), best))
     for p in payload:
         out = out.withColumn(f"{prefix}{p}", F.col("__best").getField(f"v_{p}"))
-    return out.withColumn(f"{prefix}distance_m", F.col("__best").getField("d")).drop("ix", "iy", "cands", "__best")
+    return out.withColumn(f"{prefix}distance_m", F.col("__best").getField("d")).drop(*CELL, *found, "__best")
 
 
 # ---------------------------------------------------------------------------

@@ -23,6 +23,11 @@ def cdc_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.upsert_feed(cdc_normalize(spark, data_dir))
 
 
+def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every source row, from which position of the log to which it held."""
+    return cdc.row_history(cdc.normalize_changes(_events(spark, data_dir), images=True))
+
+
 def cdc_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last change per table and key; a final delete stays as a row."""
     return cdc.latest_per_key(cdc_normalize(spark, data_dir))
