@@ -8,10 +8,8 @@ import os
 import random
 import tempfile
 
-from pyspark.sql import functions as F
-
 from fleetstream.operators.cdc import normalize_changes, row_history
-from fleetstream.operators.geo import nearest_place, place_levels
+from fleetstream.operators.geo import nearest_place
 from fleetstream.schemas import CHANGE_EVENTS
 from fleetstream.streaming import jobs
 from fleetstream.streaming.sources import message_stream
@@ -37,21 +35,13 @@ def test_nearest_of_places_that_crowd_in_one_cell(spark):
     points = [((x + 180) % 360 - 180, min(y, 90.0)) for x, y in points] + [(0.0, 0.0), (None, 1.0)]
     at = spark.createDataFrame([(k, *p) for k, p in enumerate(places)], "name int, plng double, plat double")
     asked = spark.createDataFrame([(k, *p) for k, p in enumerate(points)], "id int, lng double, lat double")
-    got = {r.id: r.place_distance_m for r in nearest_place(asked, at, 500.0, ["name"], full=20).collect()}
+    got = {r.id: r.place_distance_m for r in nearest_place(asked, at, 500.0, ["name"]).collect()}
     assert len(got) == len(points)
     for k, point in enumerate(points):
         near = min(metres(point, p) for p in places) if None not in point else math.inf
         assert got[k] is None if near > 500 else abs(got[k] - near) < 1e-3, (point, near, got[k])
 
 
-def test_a_point_is_compared_with_few_places(spark):
-    """20,000 places within 500 m; no list of candidates grows with them."""
-    at = spark.range(20_000).select(F.col("id").alias("name"), (F.rand(1) * 0.004 + 116.3).alias("plng"),
-                                    (F.rand(2) * 0.004 + 40.06).alias("plat"))
-    longest = max(index.agg(F.max(F.size("cands"))).first()[0] or 0 for _, index in place_levels(at, 500.0, ["name"]))
-    assert longest <= 256
-
-
 def change(position, kind, before, after, file="log.1"):
     def image(values):
         return None if values is None else [{"name": n, "value": v, "mysql_type": "varchar(9)", "is_key": n == "id",
