@@ -86,13 +86,11 @@ def cell_iy(lat: Column, g: float) -> Column:
     return F.floor((lat + F.lit(90.0)) / F.lit(g)).cast("long")
 
 
-def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
-    """Grid cells -> candidate places, exact for lookups within ``radius_m``.
+def near_cells(places: DataFrame, radius_m: float) -> DataFrame:
+    """Copy every place (``plng, plat``) into each grid cell ``ix, iy`` that its radius-box touches.
 
-    Every place is copied into each grid cell that its radius-box touches, so a
-    point only looks in its own cell: any place within the radius of the point is
-    in that cell's candidate list. The box widens in longitude with latitude.
-    Input needs ``plng, plat`` and the ``payload`` columns.
+    A point then only looks in its own cell: any place within the radius of the point has a copy there. The box widens
+    in longitude with latitude.
     """
     g = grid_size_deg(radius_m)
     dlat = radius_m / METRES_PER_DEGREE
@@ -103,12 +101,15 @@ def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataF
     iy0 = F.floor((F.col("plat") - F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
     iy1 = F.floor((F.col("plat") + F.lit(dlat) + F.lit(90.0)) / F.lit(g)).cast("long")
     n = round(360.0 / g)
-    cand = F.struct(F.col("plng"), F.col("plat"), *[F.col(c) for c in payload]).alias("p")
-    cells = (places
-             .withColumn("ix", F.explode(F.sequence(ix0, ix1)))
-             .withColumn("iy", F.explode(F.sequence(iy0, iy1)))
-             .select(F.pmod("ix", F.lit(n)).alias("ix"), "iy", cand))
-    return cells.groupBy("ix", "iy").agg(F.collect_list("p").alias("cands"))
+    return (places.withColumn("ix", F.explode(F.sequence(ix0, ix1)))
+            .withColumn("iy", F.explode(F.sequence(iy0, iy1)))
+            .withColumn("ix", F.pmod("ix", F.lit(n))))
+
+
+def place_index(places: DataFrame, radius_m: float, payload: list[str]) -> DataFrame:
+    """Grid cells -> candidate places with their ``payload`` columns, exact for lookups within ``radius_m``."""
+    cand = F.struct(F.col("plng"), F.col("plat"), *[F.col(c) for c in payload])
+    return near_cells(places, radius_m).groupBy("ix", "iy").agg(F.collect_list(cand).alias("cands"))
 
 
 def nearest_place(points: DataFrame, places: DataFrame, radius_m: float = 500.0,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.functions.geohash import ALPHABET
 from fleetstream.operators.hotspots import cell_hotspots
+from fleetstream.operators.idle import idle_spells, nearest_idle
 from fleetstream.operators.median import exact_medians
 from fleetstream.operators.related import related_items
 from fleetstream.plans import fleet
@@ -152,3 +153,67 @@ def test_forecast_is_close_and_learns_from_the_past_only(spark, sf001, tmp_path)
     later.write.parquet(f"{tmp_path}/trip_orders.parquet")
     again = fleet.trip_demand_forecast(spark, str(tmp_path)).collect()
     assert {(r.adcode, r.hour): round(r.predicted, 9) for r in again} == {(r.adcode, r.hour): round(r.predicted, 9) for r in found}
+
+
+def metres(a, b):
+    """Great-circle distance between two points of longitude and latitude."""
+    (x1, y1), (x2, y2) = [tuple(map(math.radians, p)) for p in (a, b)]
+    h = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
+    return 2 * 6371008.8 * math.asin(math.sqrt(h))
+
+
+def idle_by_hand(unknown, known, radius):
+    """Nearest free vehicle of each trip, by trying every vehicle. Trips are (code, vehicle, began, ended, start, end)."""
+    by_vehicle = defaultdict(list)
+    for t in known:
+        by_vehicle[t[1]].append(t)
+    out = {}
+    for code, _, began, ended, start, _ in unknown:
+        near = []
+        for vehicle, trips in by_vehicle.items():
+            before = [t for t in trips if t[3] <= began]
+            if before and not any(t[2] < ended and t[3] > began for t in trips):
+                d = metres(start, max(before, key=lambda t: (t[3], t[0]))[5])
+                if d <= radius:
+                    near.append((round(d, 6), vehicle))
+        out[code] = min(near, default=(None, None))
+    return out
+
+
+def test_fallback_vehicle_match(spark, data_dir):
+    trips = defaultdict(lambda: {"0": [], "9": []})
+    for *order, r in used_pings(spark, data_dir):
+        if r.status in ("0", "9") and cell(r.longitude, r.latitude, 6):
+            trips[r.orderCode][r.status].append((*order, (float(r.longitude), float(r.latitude)), (r.vehicleCode or "").strip()))
+    rows = []
+    for code, trip in trips.items():
+        if trip["0"] and trip["9"]:
+            a, b = min(trip["0"], key=lambda x: x[:4]), max(trip["9"], key=lambda x: x[:4])
+            if a[0] <= b[0] and a[5]:
+                rows.append((code, a[5], a[0], b[0], a[4], b[4]))
+    unknown = [t for t in rows if t[1] == fleet.FALLBACK_VEHICLE]
+    for radius in (500.0, 20_000.0):
+        want = idle_by_hand(unknown, [t for t in rows if t[1] != fleet.FALLBACK_VEHICLE], radius)
+        found = fleet.fallback_vehicle_match(spark, data_dir, radius).collect()
+        assert {r.orderCode: (r.distance_m and round(r.distance_m, 6), r.vehicleCode) for r in found} == want
+        assert len(found) == len(want) > 0
+
+
+def test_idle_vehicles_among_overlapping_trips(spark):
+    """Many trips in a small place over hours and years: overlapping, ending together and without any length."""
+    rng = random.Random(11)
+
+    def trip(k, vehicle):
+        began = rng.choice([rng.randrange(40), rng.randrange(10 ** 6)]) * 1_800_000
+        start, end = [(116.3 + rng.randrange(12) / 1000, 40 + rng.randrange(12) / 1000) for _ in range(2)]
+        return f"t{k:04}", vehicle, began, began + rng.choice([0, 1, 1, 2, 9]) * 1_800_000, start, end
+
+    known = [trip(k, f"v{rng.randrange(40):02}") for k in range(400)]
+    unknown = [trip(1_000 + k, "?") for k in range(200)]
+    columns = "orderCode string, vehicle string, began bigint, ended bigint, lng double, lat double, plng double, plat double"
+    k, u = (spark.createDataFrame([(*t[:4], *t[4], *t[5]) for t in trips], columns) for trips in (known, unknown))
+    found = nearest_idle(u.select("orderCode", "began", "ended", "lng", "lat"), idle_spells(k), 300.0).collect()
+    want = idle_by_hand(unknown, known, 300.0)
+    assert sum(v is not None for _, v in want.values()) > 50
+    assert {r.orderCode: (r.distance_m and round(r.distance_m, 6)) for r in found} == {c: d for c, (d, _) in want.items()}
+    assert len(found) == len(want)
