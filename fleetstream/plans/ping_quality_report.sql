@@ -33,7 +33,7 @@ SELECT day, problem, sum(n)::BIGINT AS records FROM (
     SELECT bdp_day AS day, 'redelivered' AS problem, copies - 1 AS n FROM rec
     UNION ALL SELECT bdp_day, 'bad_payload', CASE WHEN s IS NULL OR NOT coalesce(json_valid(s), false)
         OR json_type(s) <> 'OBJECT' THEN 1 ELSE 0 END FROM rec
-    UNION ALL SELECT bdp_day, 'bad_clock', CASE WHEN ct_ms IS NULL THEN 1 ELSE 0 END FROM rec
+    UNION ALL SELECT bdp_day, 'bad_clock', CASE WHEN coalesce(regexp_full_match(ctTime, '0*[1-9][0-9]*'), false) THEN 0 ELSE 1 END FROM rec
     UNION ALL SELECT bdp_day, 'no_rider', CASE WHEN coalesce(trim(userCode), '') = '' THEN 1 ELSE 0 END FROM rec
     UNION ALL SELECT bdp_day, 'outside_country', CASE WHEN coalesce(lng BETWEEN 73.66 AND 135.05
         AND lat BETWEEN 3.86 AND 53.55, false) THEN 0 ELSE 1 END FROM rec

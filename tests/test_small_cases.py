@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from fleetstream.operators import cdc
 from fleetstream.operators.documents import flatten_json
 from fleetstream.operators.merge import keyed_merge
-from fleetstream.plans import plays, trips
+from fleetstream.plans import pings, plays, trips
 from fleetstream.plans.plays import day_range
 from fleetstream.schemas import CHANGE_EVENTS
 from tests.helpers import data_folder, envelope
@@ -253,3 +253,11 @@ def test_catalog_scan_and_filtered_scan(spark):
     assert got.columns == ["orderCode", "s"]
     closed = scan_table_filtered(spark.table("scan_case.trip_orders"), "status = '9'", ["orderCode"])
     assert closed.count() == orders.where("status = '9'").count() and closed.columns == ["orderCode"]
+
+
+def test_clocks_of_any_length_are_judged_by_their_sign(spark):
+    clocks = ["1772452800000", "17724528000000000000", "0", "000", "-5", "1.5", "soon", None, "007"]
+    records = [({"userCode": "r", "longitude": "116", "latitude": "40", "ctTime": c}, "fleet-locus", 0, k, 0)
+               for k, c in enumerate(clocks)]
+    found = pings.ping_quality_report(spark, data_folder(spark, {"ping_messages": envelope(spark, records)})).collect()
+    assert [(r.day, r.problem, r.records) for r in found] == [(None, "bad_clock", 6)]
