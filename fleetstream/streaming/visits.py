@@ -7,9 +7,11 @@ these are merged into a new version, from which readers start. A replayed batch
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -22,6 +24,9 @@ from fleetstream.streaming.jobs import ONE_MINUTE
 from fleetstream.streaming.snapshot import MERGE_EVERY, newest_version
 from fleetstream.streaming.state import start_with_disk_state
 
+# Workers get this module's functions with the query, so the library need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOUND = "orderCode string, zone_id bigint, entered_ms bigint, left_ms bigint, pings bigint"
 VISITS = f"{FOUND}, kind string"
 VISIT_COLUMNS = ["orderCode", "zone_id", "kind", "entered_ms", "left_ms", "pings"]
