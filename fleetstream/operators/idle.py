@@ -2,7 +2,8 @@
 
 An idle spell is looked up by its grid cell and by time slots about as long as itself: a spell touches at most two
 slots of its length, and a moment lies in one slot of each length. So a lookup meets only vehicles that stood nearby
-at about that time, however long the history is.
+at about that time, however long the history is. Lookups are copied into the cells around them, not the spells, which
+are far more.
 """
 
 from __future__ import annotations
@@ -46,17 +47,18 @@ def nearest_idle(trips: DataFrame, spells: DataFrame, radius_m: float) -> DataFr
     fitting = [F.when(until - F.col("since") <= length, F.array_distinct(F.array(slot(k, F.col("since")), slot(k, until))))
                for k, length in enumerate(SLOTS)]
     whole = F.array(slot(OPEN, None))
-    standing = near_cells(spells.withColumn("slot", F.explode(F.coalesce(*fitting, whole))), radius_m)
+    g = grid_size_deg(2 * radius_m)
+    standing = spells.select("*", cell_ix(F.col("plng"), g).alias("ix"), cell_iy(F.col("plat"), g).alias("iy"),
+                             F.explode(F.coalesce(*fitting, whole)).alias("slot"))
 
-    g = grid_size_deg(radius_m)
     moments = F.array(*[slot(k, F.col("began")) for k in range(OPEN + 1)])
-    t = trips.select("*", cell_ix(F.col("lng"), g).alias("ix"), cell_iy(F.col("lat"), g).alias("iy"),
-                     F.explode(moments).alias("slot")).alias("t")
+    around = near_cells(trips.withColumnsRenamed({"lng": "plng", "lat": "plat"}), radius_m, 2 * radius_m)
+    t = around.withColumn("slot", F.explode(moments)).alias("t")
     s = standing.alias("s")
     free = F.expr("t.ix = s.ix and t.iy = s.iy and t.slot.size = s.slot.size and t.slot.at = s.slot.at "
                   "and t.began >= s.since and (s.next_end is null or t.began < s.next_end) "
                   "and (s.free_until is null or t.ended <= s.free_until)")
-    metres = haversine_m(F.col("t.lng"), F.col("t.lat"), F.col("s.plng"), F.col("s.plat"))
-    near = t.join(s, free, "left").select("t.orderCode", metres.alias("distance_m"), "s.vehicle")
-    best = F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", "vehicle"))).alias("best")
-    return near.groupBy("orderCode").agg(best).select("orderCode", "best.vehicle", "best.distance_m")
+    metres = haversine_m(F.col("t.plng"), F.col("t.plat"), F.col("s.plng"), F.col("s.plat"))
+    near = t.join(s, free).select("t.orderCode", metres.alias("distance_m"), "s.vehicle").where(F.col("distance_m") <= radius_m)
+    best = near.groupBy("orderCode").agg(F.min(F.struct("distance_m", "vehicle")).alias("best"))
+    return trips.select("orderCode").join(best, "orderCode", "left").select("orderCode", "best.vehicle", "best.distance_m")
