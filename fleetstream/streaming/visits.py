@@ -7,14 +7,8 @@ these are merged into a new version, from which readers start. A replayed batch
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetstream.functions.geohash import coordinate
 from fleetstream.functions.time import positive_ms
@@ -24,40 +18,33 @@ from fleetstream.streaming.jobs import ONE_MINUTE
 from fleetstream.streaming.snapshot import MERGE_EVERY, newest_version
 from fleetstream.streaming.state import start_with_disk_state
 
-# Workers get this module's functions with the query, so the library need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-FOUND = "orderCode string, zone_id bigint, entered_ms bigint, left_ms bigint, pings bigint"
-VISITS = f"{FOUND}, kind string"
+VISITS = "orderCode string, zone_id bigint, entered_ms bigint, left_ms bigint, pings bigint, kind string"
 VISIT_COLUMNS = ["orderCode", "zone_id", "kind", "entered_ms", "left_ms", "pings"]
-#: A trip's pings by time: the record that each was read from (broker time, partition, offset), and its zones.
-TRIP_STATE = "ms array<bigint>, sent array<bigint>, part array<bigint>, place array<bigint>, zones array<array<bigint>>"
-
-
-def zone_runs(pings: dict[int, set[int]]) -> list[tuple[int, int, int, int]]:
-    """Longest runs of consecutive pings in one zone, from the zones of each ping by time: zone, first and last time, pings."""
-    runs, inside = [], {}
-    for ms in sorted(pings):
-        runs += [inside.pop(zone) for zone in set(inside) - pings[ms]]
-        for zone in pings[ms]:
-            _, entered, _, n = inside.get(zone, (zone, ms, ms, 0))
-            inside[zone] = (zone, entered, ms, n + 1)
-    return runs + list(inside.values())
-
-
-def _trip_visits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a trip's new pings to its state; all its visits, and one row without a zone even if it has none (any more)."""
-    pings = {ms: (tuple(record), set(zones)) for ms, *record, zones in zip(*state.get)} if state.exists else {}
-    for batch in batches:
-        for ms, *record, zones in zip(*(batch[c].tolist() for c in ("ms", "sent", "part", "place", "zones"))):
-            if ms not in pings or pings[ms][0] < tuple(record):
-                pings[ms] = (tuple(record), {int(zone) for zone in zones})
-    times = sorted(pings)
-    state.update((times, *[[pings[ms][0][k] for ms in times] for k in range(3)], [sorted(pings[ms][1]) for ms in times]))
-    rows = [(None, None, None, None), *zone_runs({ms: zones for ms, (_, zones) in pings.items()})]
-    out = pd.DataFrame(rows, columns=["zone_id", "entered_ms", "left_ms", "pings"], dtype="Int64")
-    out.insert(0, "orderCode", key[0])
-    yield out
+#: A ping by time, with the record that it was read from (broker time, partition, offset), and its zones.
+PING = ["ms", "sent", "part", "place", "zones"]
+
+
+def trip_visits(trips: DataFrame) -> DataFrame:
+    """All visits of each trip (``orderCode`` and ``pings``, an array of ``PING`` in any order), and one row without a zone
+    even if it has none (any more)."""
+    ordered = trips.select("orderCode", F.array_sort("pings").alias("pings"))
+    last = F.filter("pings", lambda ping, k: ~ping["ms"].eqNullSafe(F.get("pings", k + 1)["ms"]))
+    pings = ordered.select("orderCode", last.alias("pings"))
+    zones = F.concat(F.array(F.lit(None).cast("bigint")), F.array_distinct(F.flatten("pings.zones")))
+    by_zone = pings.select("orderCode", "pings", F.explode(zones).alias("zone_id"))
+
+    def edges(step: int):
+        """Pings in the zone whose neighbour on one side is not."""
+        def edge(ping, k):
+            beside = F.array_contains(F.get("pings", k + step)["zones"], F.col("zone_id"))
+            return F.when(F.array_contains(ping["zones"], F.col("zone_id")) & ~F.coalesce(beside, F.lit(False)),
+                          F.struct(k.alias("k"), ping["ms"].alias("ms")))
+        return F.array_compact(F.transform("pings", edge))
+
+    runs = by_zone.select("orderCode", "zone_id", F.explode_outer(
+        F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))).alias("run"))
+    return runs.select("orderCode", "zone_id", F.col("run.first.ms").alias("entered_ms"), F.col("run.last.ms").alias("left_ms"),
+                       (F.col("run.last.k") - F.col("run.first.k") + 1).cast("bigint").alias("pings"))
 
 
 def _newest(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
@@ -91,14 +78,13 @@ def keep_visits(messages: DataFrame, zones: DataFrame, folder: str, checkpoint:
     pings = pings.where("orderCode is not null and ms is not null and lng between -180 and 180 and lat between -90 and 90")
     inside = zone_matches(pings, zones, zone_lengths(zones)).select(
         "orderCode", "ms", "sent", "part", "place", F.col("zones.zone_id").alias("zones"))
-    visits = inside.groupBy("orderCode").applyInPandasWithState(
-        _trip_visits, FOUND, TRIP_STATE, "update", GroupStateTimeout.NoTimeout)
+    trips = inside.groupBy("orderCode").agg(F.collect_set(F.struct(*PING)).alias("pings"))
     kinds = zones.groupBy("zone_id").agg(F.min("kind").alias("kind"))
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.join(kinds, "zone_id", "left").write.mode("overwrite").parquet(f"{folder}/batches/batch={number}")
+        trip_visits(batch).join(kinds, "zone_id", "left").write.mode("overwrite").parquet(f"{folder}/batches/batch={number}")
         if number and number % merge_every == 0:
             _newest(batch.sparkSession, folder, number).write.mode("overwrite").parquet(f"{folder}/merged/version={number}")
 
-    writer = visits.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).outputMode("update")
+    writer = trips.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).outputMode("update")
     return start_with_disk_state(messages.sparkSession, writer.trigger(**(trigger or ONE_MINUTE)))
