@@ -134,10 +134,14 @@ def take_copies(docs: DataFrame, weights: tuple = WEIGHTS, most: int = MOST_COPI
     """``docs`` as the mix takes them: each row as often as its copies, which may be not at all.
 
     Copies belong to rows, so repeated ids and rows without an id enter the mix like any others. Null and empty texts
-    stay once.
+    stay once. Only numbers of copies move between tasks, a byte for each row, and no text.
     """
     rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    copies = materialise(mix_sources(rows, weights, most, keep=("_row",)).where("copies <> 1")
-                         .select("_row", F.col("copies").alias("_copies")), "mix-copies")
-    return (rows.join(copies, "_row", "left").withColumn("_copy", F.explode(F.array_repeat(
-        F.lit(0), F.coalesce("_copies", F.lit(1))))).select(docs.columns))
+    # A row's number holds its partition and, in the last 33 bits, its place there.
+    part, place = F.shiftright("_row", 33).alias("_part"), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)).cast("int")
+    in_order = F.array_sort(F.collect_list(F.struct("_row", F.col("copies").cast("tinyint").alias("n"))))
+    copies = materialise(mix_sources(rows, weights, most, keep=("_row",)).groupBy(part)
+                         .agg(in_order["n"].alias("_copies")), "mix-copies")
+    return (rows.select("*", part, place.alias("_place")).join(copies, "_part")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.get("_copies", F.col("_place")).cast("int"))))
+            .select(docs.columns))
