@@ -28,10 +28,19 @@ SEGMENT_TOKENS = 1 << 22
 CACHED_PIECES = 1_000_000
 SEGMENT = ("part bigint, segment bigint, before bigint, n_tokens bigint, id_bytes bigint, ids binary, "
            "doc_ids array<bigint>, width bigint, low binary, high binary, steps binary")
-#: Kinds of ASCII characters: 1 white space, 2 letters, 3 digits, 4 punctuation. Apostrophes, which begin endings
-#: such as 's, and bars, which stand in special tokens, are of no kind, like all other characters.
-KINDS = np.array([0 if c in "'|" or ord(c) > 127 else 1 if c in " \t\n\v\f\r" else 2 if c.isalpha() else 3 if c.isdigit()
-                  else 4 if c.isprintable() else 0 for c in map(chr, range(256))], np.uint8)
+#: Kinds of ASCII characters: 1 space, 2 letters, 3 digits, 4 punctuation, 5 apostrophes, which begin endings such as
+#: 's, and bars, which stand in special tokens, 6 other white space. Control characters are of no kind.
+KINDS = np.array([0 if ord(c) > 127 else 1 if c == " " else 6 if c in "\t\n\v\f\r" else 5 if c in "'|" else 2 if c.isalpha()
+                  else 3 if c.isdigit() else 4 if c.isprintable() else 0 for c in map(chr, range(256))], np.uint8)
+#: Latin, Greek and Cyrillic letters of two bytes; all other characters beyond ASCII are of no kind.
+LETTERS = "À-ÖØ-öø-ʯΆΈ-ΊΌΎ-ΡΣ-ώЀ-ҁҊ-ԯ"
+IS_LETTER = np.array([bool(re.match(f"[{LETTERS}]", chr(c))) for c in range(0x800)])
+#: Pieces that the tokenizer does not split any further before it merges bytes.
+WORD = re.compile(f" ?(?:[A-Za-z{LETTERS}]+|[0-9]+)")
+#: The characters that stand for bytes in the vocabularies of byte-level tokenizers: printable ones for themselves, the
+#: others from U+0100 on. Line breaks are left out, as they separate words here.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SYMBOLS = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in PRINTABLE) if byte != 10}
 
 
 def pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -39,24 +48,30 @@ def pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     of each text, with their total at the end.
 
     Cuts are made where the kind of character changes, but for those between a space
-    and what follows it. A cut left out only makes a piece longer.
+    and what follows it, and around a line break or tab before a word. A cut left out
+    only makes a piece longer.
     """
     _, offsets, content = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
     first, last = bounds[[0, -1]]
-    kinds = KINDS[np.frombuffer(content or b"", np.uint8)[first:last]]
+    held = np.frombuffer(content or b"", np.uint8)[first:last]
+    kinds = KINDS[held]
+    leads = np.flatnonzero((held >= 0xC3) & (held <= 0xD4))
+    leads = leads[IS_LETTER[(held[leads] & 31).astype(np.int16) << 6 | held[leads + 1] & 63]]
+    kinds[leads] = kinds[leads + 1] = 2
+    before, after = kinds[:-1], kinds[1:]
+    plain = (kinds > 1) & (kinds < 5)
+    blank = (kinds == 1) | (kinds == 6)
     cut = np.zeros(last - first + 1, bool)
-    cut[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] > 1) & (kinds[1:] > 0)
     cut[bounds - first] = True
+    breaks = np.flatnonzero((before == 6) & ((after == 2) | (after == 3)) & ~cut[1:-1])
+    cut[1:-1] |= (before != after) & plain[:-1] & plain[1:] | (plain | (kinds == 5))[:-1] & blank[1:]
+    cut[breaks] = cut[breaks + 1] = True
     starts = (np.flatnonzero(cut) + first).astype(np.int32)
     return (pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content or pa.py_buffer(b"")),
             np.searchsorted(starts, bounds))
 
 
-#: Pieces that are encoded alike when they stand on a line of their own.
-WORD = re.compile(r" ?\S+")
-
-
 class Encoder:
     """Encodes texts with a byte-level tokenizer of the ``tokenizers`` library; each distinct piece is encoded
     once and remembered."""
@@ -67,19 +82,21 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, new: list[str]) -> None:
-        """Encode pieces and remember their ids. Words go on lines of one text, which takes half the time."""
-        words = [piece for piece in new if WORD.fullmatch(piece)]
-        lines = self.tokenizer.encode_batch_fast(["\n".join([*words, ""])], add_special_tokens=False)[0]
-        ids, first = np.array(lines.ids, self.kind), 0
-        held, size = ids.tobytes(), self.kind.itemsize
-        for word, end in zip(words, (np.flatnonzero(ids == self.newline) * size).tolist(), strict=True):
+    def learn(self, new: list[bytes]) -> None:
+        """Encode pieces and remember their ids. Words go straight to the tokenizer's model, which takes a third of
+        the time, unless a normalizer may change them."""
+        texts = [piece.decode() for piece in new]
+        words = list(filter(WORD.fullmatch, texts)) if self.tokenizer.normalizer is None else []
+        ids, ends = [], [0]
+        for symbols in "\n".join(words).encode().decode("latin-1").translate(SYMBOLS).split("\n"):
+            ids += [token.id for token in self.tokenizer.model.tokenize(symbols)]
+            ends.append(len(ids) * self.kind.itemsize)
+        held = np.array(ids, self.kind).tobytes()
+        for word, first, end in zip(words, ends, ends[1:]):
             self.known[word.encode()] = held[first:end]
-            first = end + size
-        others = [piece for piece in new if not WORD.fullmatch(piece)]
+        others = [text for text in texts if text.encode() not in self.known]
         for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[piece.encode()] = np.array(found.ids, self.kind).tobytes()
 
@@ -90,7 +107,7 @@ class Encoder:
         distinct, which = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
         if len(self.known) > CACHED_PIECES:
             self.known = {}
-        self.learn([piece.decode() for piece in distinct if piece not in self.known])
+        self.learn([piece for piece in distinct if piece not in self.known])
         found = [self.known[piece] for piece in distinct]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
         counts = sizes[which]

@@ -38,6 +38,30 @@ def test_pieces_encode_like_whole_texts(texts):
     assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(alphabet=" \n\t\r\xa0\x85\u2028éßñ×÷²µªЖд҂΄Ωʰ\u0301ab1.'|", max_size=40), max_size=5))
+def test_letters_beyond_ascii_encode_like_whole_texts(texts):
+    encoder = token_files.shared_encoder(jobs.tokenizer_file())
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids, ends = encoder.encode(pa.array(texts, pa.string()))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
+
+
+def test_every_character_of_two_bytes_encodes_like_whole_texts():
+    encoder = token_files.shared_encoder(jobs.tokenizer_file())
+    texts = [before + chr(c) + after for c in range(0x80, 0x800) for before in ("", "a", "\n") for after in ("a", " b", ".")]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    ids, ends = encoder.encode(pa.array(texts, pa.string()))
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == want
+
+
+def test_words_are_pieces_of_their_own():
+    """A word is encoded once, whatever stands next to it."""
+    cut, firsts = token_files.pieces(pa.array(["café à Köln, où | дом там\nété\n\n", "b"]))
+    assert cut.to_pylist() == ["café", " à", " Köln", ",", " où", " |", " дом", " там", "\n", "été", "\n\n", "b"]
+    assert firsts.tolist() == [0, 11, 12]
+
+
 def test_token_file_holds_the_corpus_in_order(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     path = run_folder(spark, "test-tokens")
