fallback_vehicle_match: search close vehicles first, the whole radius only for the rest

Symptom: on large inputs the join of trips with idle vehicles spilled to disk and took half of the CPU time.
Evidence: over 19 million pings (1.9 GB, local[6], 5.4 GB heap) that join sorted every vehicle within 500 m of each trip: 1,489 MB spilled, 1,351 MB peak memory in a task, 465 CPU s.
Fix: search an eighth of the radius first and the whole radius only for trips without a match there; use wider cells and only the slot lengths that occur, so fewer copies of trips are shuffled.
Effect: at 1 GB of input CPU 516 -> 365 s, shuffle 0.62 -> 0.56 GB, spill 0.49 -> 0.00 GB, read 0.71 -> 0.87 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1866 -> 113 MB; at 6 GB of input CPU 7373 -> 1399 s, shuffle 3.75 -> 3.21 GB, spill 66.27 -> 0.00 GB, read 4.24 -> 5.15 GB, longest task 515 -> 24 s, peak JVM execution memory of a task 3909 -> 671 MB; with hot keys, at 1 GB of input CPU 494 -> 375 s, shuffle 0.62 -> 0.56 GB, spill 0.34 -> 0.00 GB, read 0.71 -> 0.87 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1866 -> 113 MB.

@@ -4,6 +4,9 @@ An idle spell is looked up by its grid cell and by time slots about as long as i
 slots of its length, and a moment lies in one slot of each length. So a lookup meets only vehicles that stood nearby
 at about that time, however long the history is. Lookups are copied into the cells around them, not the spells, which
 are far more.
+
+Where many vehicles stand, most trips have one close by. So a small part of the radius is searched first, and the whole
+radius only for trips that found none there: else each trip would be compared with every vehicle within the radius.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from fleetstream.operators.geo import cell_ix, cell_iy, grid_size_deg, haversine_m, near_cells
+from fleetstream.sinks.files import stored
 
 #: Lengths of time slots in milliseconds: an hour, eight hours and so on to 30 years.
 SLOTS = [3_600_000 * 8 ** k for k in range(7)]
 #: Spells that have not ended, or are longer than every slot: one per vehicle, but for wrong clocks.
 OPEN = len(SLOTS)
+#: The first search covers the radius divided by this, and so a 64th of the area.
+CLOSER = 8
 
 
 def idle_spells(trips: DataFrame) -> DataFrame:
@@ -32,33 +38,46 @@ def idle_spells(trips: DataFrame) -> DataFrame:
     return spells.where("(next_end is null or next_end > since) and (free_until is null or free_until >= since)")
 
 
+def _slot(size: int, ms):
+    """The time slot of a length in which a moment lies; all of time is one slot of size ``OPEN``."""
+    at = F.floor(ms / F.lit(SLOTS[size])).cast("long") if size < OPEN else F.lit(0).cast("long")
+    return F.struct(F.lit(size).alias("size"), at.alias("at"))
+
+
 def nearest_idle(trips: DataFrame, spells: DataFrame, radius_m: float) -> DataFrame:
     """``trips`` (``orderCode, began, ended, lng, lat``; one row per ``orderCode``) with the ``vehicle`` that was free for
     the whole trip and stood nearest to its start, and its ``distance_m``.
 
     Both are null if none stood within ``radius_m``; of equally near ones the smallest code is taken.
     """
-    until = F.least("next_end", "free_until")
+    since, until = F.col("since"), F.least("next_end", "free_until")
+    fitting = [F.when(until - since <= length, F.array_distinct(F.array(_slot(k, since), _slot(k, until))))
+               for k, length in enumerate(SLOTS)]
+    spells = stored(spells.withColumn("slots", F.coalesce(*fitting, F.array(_slot(OPEN, None)))), "idle-spells")
+    # Few histories are long enough for every length of slot, and a trip is looked up once per length.
+    sizes = [r.size for r in spells.select(F.col("slots")[0]["size"].alias("size")).distinct().collect()]
+
+    close = stored(_nearest_within(trips, spells, sizes, radius_m / CLOSER), "close-vehicles")
+    others = trips.join(close, "orderCode", "left_anti")
+    best = close.unionByName(_nearest_within(others, spells, sizes, radius_m))
+    return trips.select("orderCode").join(best, "orderCode", "left").select("orderCode", "best.vehicle", "best.distance_m")
 
-    def slot(k, ms):
-        at = F.floor(ms / F.lit(SLOTS[k])).cast("long") if k < OPEN else F.lit(0).cast("long")
-        return F.struct(F.lit(k).alias("size"), at.alias("at"))
 
-    fitting = [F.when(until - F.col("since") <= length, F.array_distinct(F.array(slot(k, F.col("since")), slot(k, until))))
-               for k, length in enumerate(SLOTS)]
-    whole = F.array(slot(OPEN, None))
-    g = grid_size_deg(2 * radius_m)
-    standing = spells.select("*", cell_ix(F.col("plng"), g).alias("ix"), cell_iy(F.col("plat"), g).alias("iy"),
-                             F.explode(F.coalesce(*fitting, whole)).alias("slot"))
-
-    moments = F.array(*[slot(k, F.col("began")) for k in range(OPEN + 1)])
-    around = near_cells(trips.withColumnsRenamed({"lng": "plng", "lat": "plat"}), radius_m, 2 * radius_m)
-    t = around.withColumn("slot", F.explode(moments)).alias("t")
-    s = standing.alias("s")
-    free = F.expr("t.ix = s.ix and t.iy = s.iy and t.slot.size = s.slot.size and t.slot.at = s.slot.at "
+def _nearest_within(trips: DataFrame, spells: DataFrame, sizes: list[int], radius_m: float) -> DataFrame:
+    """The ``best`` vehicle (``distance_m, vehicle``) of each ``orderCode`` that has a free one within ``radius_m``.
+
+    ``spells`` have ``slots`` of the lengths ``sizes``. Cells are four times as wide as the radius, so that a trip is
+    copied into few of them.
+    """
+    g = grid_size_deg(4 * radius_m)
+    s = spells.select("*", cell_ix(F.col("plng"), g).alias("ix"), cell_iy(F.col("plat"), g).alias("iy"),
+                      F.inline("slots")).drop("slots").alias("s")
+    moments = F.array(*[_slot(k, F.col("began")) for k in sizes or [OPEN]])
+    around = near_cells(trips.withColumnsRenamed({"lng": "plng", "lat": "plat"}), radius_m, 4 * radius_m)
+    t = around.select("*", F.inline(moments)).alias("t")
+    free = F.expr("t.ix = s.ix and t.iy = s.iy and t.size = s.size and t.at = s.at "
                   "and t.began >= s.since and (s.next_end is null or t.began < s.next_end) "
                   "and (s.free_until is null or t.ended <= s.free_until)")
     metres = haversine_m(F.col("t.plng"), F.col("t.plat"), F.col("s.plng"), F.col("s.plat"))
     near = t.join(s, free).select("t.orderCode", metres.alias("distance_m"), "s.vehicle").where(F.col("distance_m") <= radius_m)
-    best = near.groupBy("orderCode").agg(F.min(F.struct("distance_m", "vehicle")).alias("best"))
-    return trips.select("orderCode").join(best, "orderCode", "left").select("orderCode", "best.vehicle", "best.distance_m")
+    return near.groupBy("orderCode").agg(F.min(F.struct("distance_m", "vehicle")).alias("best"))
